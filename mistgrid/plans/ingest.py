@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mistgrid.plans.common import current
+from mistgrid.plans.common import CURRENT_CELLS_CTE, current
 from mistgrid.session import Stages, fresh_work_dir, path_exists
 from mistgrid.sources import cell_rows as rows
 from mistgrid.tables import load
@@ -57,3 +57,33 @@ def ingest_cell_rows_job(spark: SparkSession, base: str) -> DataFrame:
     work = fresh_work_dir(spark, "ingest-target")
     return ingest_cell_rows(spark, load(spark, base, "cell_rows"), load(spark, base, "spaces"),
                             f"{work}/current", f"{work}/quarantine")
+
+
+# Reference SQL (DuckDB) for the jobs above, used by the tests.
+CURRENT_CELLS_SQL = CURRENT_CELLS_CTE + """
+SELECT space_id, point_id, cell, prob, row_id FROM cur
+"""
+
+CELL_ROW_REJECTS_SQL = """
+SELECT row_id, space_id, point_id, reason FROM (
+  SELECT r.row_id, r.space_id, r.point_id,
+    CASE WHEN r.prob IS NULL OR isnan(r.prob) THEN 'prob_null'
+         WHEN r.prob < 0 OR r.prob > 1 THEN 'prob_range'
+         WHEN r.cell IS NULL THEN 'cell_null'
+         WHEN s.dimension IS NULL OR len(r.cell) <> s.dimension THEN 'cell_arity'
+         WHEN coalesce(list_bool_or(list_transform(r.cell,
+              lambda x: x IS NULL OR x.lo IS NULL OR x.hi IS NULL OR x.lo >= x.hi)), false) THEN 'cell_order'
+    END AS reason
+  FROM cell_rows r LEFT JOIN spaces s ON r.space_id = s.space_id)
+WHERE reason IS NOT NULL
+"""
+
+REDELIVERED_POINTS_SQL = CURRENT_CELLS_CTE + """,
+per_cell AS (
+  SELECT max(space_id) AS space_id, point_id, cell, count(*) AS n, count(DISTINCT prob) AS n_prob
+  FROM valid GROUP BY point_id, cell HAVING count(*) >= 2
+)
+SELECT max(space_id) AS space_id, point_id, count(*) AS repeated_cells,
+       count(*) FILTER (WHERE n_prob > 1) AS corrected_cells
+FROM per_cell GROUP BY point_id
+"""

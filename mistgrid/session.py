@@ -1,8 +1,8 @@
 """Session settings, the shared work folder and lineage cuts.
 
 Iterative operators (connected components, the survival fixpoint, k-means)
-cut their lineage every round. They write to the folder the cluster names in
-``spark.checkpoint.dir``. A caller that wants a job to resume after a stop
+cut their lineage every round by writing the round as a Parquet table in
+the folder the cluster names in ``spark.checkpoint.dir``. A caller that wants a job to resume after a stop
 passes its own ``work_dir``: each finished stage is kept there as Parquet,
 and a rerun reads it back instead of recomputing it.
 """
@@ -77,32 +77,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class Stages:
-    """Materialises intermediate results to cut lineage.
+    """Materialises intermediate results as Parquet to cut lineage.
 
-    With ``work_dir`` each stage is written once as Parquet and read back;
+    Each stage is written once under a work folder and read back, which
+    costs one job (a reliable ``checkpoint()`` costs two: one to compute,
+    one to write) and gives later scans column pruning. Without a
+    ``work_dir`` a fresh folder under the checkpoint root is used. With one,
     a stage whose ``_SUCCESS`` marker exists is reused, so a stopped job
-    resumes where it left off. Without it, stages are reliable checkpoints.
+    rerun with the same folder resumes where it left off.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str | None = None):
         self.spark = spark
-        self.work_dir = work_dir.rstrip("/") if work_dir else None
-        if self.work_dir is None:
-            checkpoint_root(spark)
+        self.resumable = work_dir is not None
+        self.work_dir = (work_dir or fresh_work_dir(spark, "stages")).rstrip("/")
 
-    def path(self, name: str) -> str | None:
-        return f"{self.work_dir}/{name}" if self.work_dir else None
+    def path(self, name: str) -> str:
+        return f"{self.work_dir}/{name}"
 
     def done(self, name: str) -> bool:
-        return self.work_dir is not None and path_exists(self.spark, f"{self.work_dir}/{name}/_SUCCESS")
+        return self.resumable and path_exists(self.spark, f"{self.work_dir}/{name}/_SUCCESS")
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
-        if self.work_dir is None:
-            return df.checkpoint(eager=True)
-        path = f"{self.work_dir}/{name}"
+        path = self.path(name)
         if not self.done(name):
             df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     def load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.work_dir}/{name}")
+        return self.spark.read.parquet(self.path(name))
