@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mistgrid.operators import audit, slabs
-from mistgrid.plans.common import current
+from mistgrid.plans.common import CURRENT_CELLS_CTE, current
 from mistgrid.session import Stages, fresh_work_dir
 from mistgrid.sources import writers
 from mistgrid.tables import load
@@ -64,3 +64,36 @@ def write_local_clusters(spark: SparkSession, base: str, path: str | None = None
     writers.write_local_clusters(rows, target)
     return rows
 
+
+
+# Reference SQL (DuckDB) for the audits above, used by the tests.
+OVERLAPPING_CLUSTERS_SQL = """
+WITH m AS (SELECT DISTINCT run_id, slab_id, local_id, point_id FROM slab_members)
+SELECT DISTINCT a.run_id, a.slab_id, a.local_id AS cluster_id, b.local_id AS other_id
+FROM m a JOIN m b ON a.run_id = b.run_id AND a.slab_id = b.slab_id AND a.point_id = b.point_id
+WHERE a.local_id <> b.local_id
+"""
+
+CLUSTER_INTERSECTION_SQL = """
+WITH m AS (SELECT run_id, slab_id, local_id, point_id, count(*) AS n FROM slab_members
+           GROUP BY run_id, slab_id, local_id, point_id)
+SELECT a.run_id, a.slab_id, a.local_id AS cluster_id, b.local_id AS other_id, a.point_id, a.n * b.n AS copies
+FROM m a JOIN m b ON a.run_id = b.run_id AND a.slab_id = b.slab_id AND a.point_id = b.point_id
+WHERE a.local_id < b.local_id
+"""
+
+DUPLICATE_MEMBERS_SQL = """
+SELECT run_id, slab_id, local_id, point_id, count(*) AS n FROM slab_members
+GROUP BY run_id, slab_id, local_id, point_id HAVING count(*) > 1
+"""
+
+LOCAL_CLUSTER_SUMMARY_SQL = """
+SELECT run_id, slab_id, count(DISTINCT local_id) AS n_clusters, count(*) AS n_rows,
+       count(DISTINCT point_id) AS n_points
+FROM slab_members GROUP BY run_id, slab_id
+"""
+
+ORPHAN_MEMBERS_SQL = CURRENT_CELLS_CTE + """
+SELECT DISTINCT run_id, slab_id, local_id, point_id FROM slab_members m
+WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.point_id = m.point_id)
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mistgrid.operators import density
-from mistgrid.plans.common import cells, current
+from mistgrid.plans.common import CURRENT_CELLS_CTE, cells, current
 from mistgrid.plans.linear import model_for
 from mistgrid.session import Stages, fresh_work_dir
 from mistgrid.sources import text, writers
@@ -118,3 +118,38 @@ def generate_dataset(spark: SparkSession, spaces: DataFrame, path: str, n: int =
 def generate_dataset_job(spark: SparkSession, base: str) -> DataFrame:
     """1000 seeded synthetic points per table space, written with their sidecars."""
     return generate_dataset(spark, load(spark, base, "spaces"), fresh_work_dir(spark, "generated"))
+
+
+# Reference SQL (DuckDB) for the jobs above, used by the tests.
+READ_INFO_SQL = r"""
+WITH lines AS (
+  SELECT space_id, list_filter(list_transform(string_split_regex(info_text, '\r?\n'),
+           lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')), lambda x: x <> '') AS l
+  FROM spaces WHERE info_text IS NOT NULL
+),
+parsed AS (
+  SELECT space_id,
+    CASE WHEN regexp_full_match(coalesce(l[1], ''), '[0-9]+') THEN TRY_CAST(l[1] AS INTEGER) END AS d,
+    CASE WHEN regexp_full_match(coalesce(l[2], ''), '[0-9]+') THEN TRY_CAST(l[2] AS INTEGER) END AS a
+  FROM lines
+)
+SELECT space_id,
+  CASE WHEN d > 0 AND a > 0 THEN d END AS dimension,
+  CASE WHEN d > 0 AND a > 0 THEN a END AS axis_length,
+  coalesce(d > 0 AND a > 0, false) AS ok
+FROM parsed
+"""
+
+DATASET_INFO_SQL = CURRENT_CELLS_CTE + """,
+shown AS (
+  SELECT space_id, max(len(cell)) AS data_dimension,
+         max(list_max(list_transform(cell, lambda x: x.hi))) AS min_axis_length
+  FROM cur GROUP BY space_id
+)
+SELECT s.space_id, CAST(data_dimension AS INTEGER) AS data_dimension,
+       CAST(min_axis_length AS INTEGER) AS min_axis_length,
+       s.dimension AS declared_dimension, s.axis_length AS declared_axis_length,
+       CASE WHEN data_dimension IS NULL THEN NULL
+            ELSE data_dimension = s.dimension AND min_axis_length <= s.axis_length END AS consistent
+FROM spaces s LEFT JOIN shown USING (space_id)
+"""
