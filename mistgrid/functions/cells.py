@@ -21,6 +21,12 @@ PROB_TYPE = T.DecimalType(12, 9)
 MASS_TYPE = T.DecimalType(22, 9)
 DIST_TYPE = T.DecimalType(24, 9)
 
+# Internal exact arithmetic: probabilities, masses, distances and eps as
+# 64-bit counts of 1e-9 (nano-units). Sums of DECIMAL(12,9) widen beyond
+# 18 digits, where Spark leaves fast 64-bit decimals for BigDecimal objects;
+# nano-unit longs stay exact and inside generated code.
+UNITS = 10 ** 9
+
 
 def to_prob(value: Column) -> Column:
     """A double or string probability as DECIMAL(12,9), rounded half-even.
@@ -32,6 +38,16 @@ def to_prob(value: Column) -> Column:
     return F.bround(wide, 9).cast(PROB_TYPE)
 
 
+def to_units(value: Column) -> Column:
+    """An exact decimal with at most nine places as a count of nano-units."""
+    return (value * F.lit(UNITS)).cast("long")
+
+
+def from_units(units: Column, data_type: T.DecimalType = DIST_TYPE) -> Column:
+    """Nano-units back to an exact decimal."""
+    return (units.cast(T.DecimalType(20, 0)) / F.lit(UNITS)).cast(data_type)
+
+
 def cells_valid_order(cell: Column, strict: bool = True) -> Column:
     """True when every interval has non-null bounds with lo < hi (or <=)."""
     if strict:

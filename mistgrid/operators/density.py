@@ -36,19 +36,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mistgrid.functions.cells import DIST_TYPE
-from mistgrid.operators.distance import DEFAULT_HOT_ROWS, metric_expr, pair_stats
+from mistgrid.functions.cells import UNITS, from_units, to_units
+from mistgrid.operators.distance import DEFAULT_HOT_ROWS, metric_expr, pair_stats, unit_masses
 from mistgrid.operators.graph import connected_components
-from mistgrid.operators.points import point_masses
 from mistgrid.session import Stages
 
 EPS_TYPE = T.DecimalType(12, 6)
-BUCKETS_PER_UNIT = 64
+BUCKET_UNITS = UNITS // 64
 
 
 def eps_literal(eps) -> F.Column:
-    """An exact decimal literal for eps (0.8 is 0.800000, not a binary double)."""
-    return F.lit(Decimal(str(eps))).cast(EPS_TYPE)
+    """eps as an exact count of nano-units (0.8 is 800000000, not a binary double)."""
+    return F.lit(int(Decimal(str(eps)) * UNITS)).cast("long")
 
 
 def fixed_settings(eps, min_pts: int, metric: str = "support") -> dict:
@@ -57,12 +56,17 @@ def fixed_settings(eps, min_pts: int, metric: str = "support") -> dict:
 
 
 def attach_settings(df: DataFrame, settings, on: list[str]) -> DataFrame:
-    """Adds eps, min_pts, metric: literals from a dict, or a join on ``on``."""
+    """Adds eps (nano-units), min_pts, metric: literals from a dict, or a join on ``on``.
+
+    A settings table may carry eps as a decimal; it is converted exactly.
+    """
     if isinstance(settings, dict):
         out = df
         for name, col in settings.items():
             out = out.withColumn(name, col)
         return out
+    if isinstance(settings.schema["eps"].dataType, T.DecimalType):
+        settings = settings.withColumn("eps", to_units(F.col("eps")))
     return df.join(settings, on)
 
 
@@ -75,7 +79,7 @@ def graph_inputs(cells: DataFrame, settings, base_keys: tuple[str, ...] = ("spac
     table out to every request on that group.
     """
     base = list(base_keys)
-    points = attach_settings(point_masses(cells, base_keys).drop("n_cells"), settings, base)
+    points = attach_settings(unit_masses(cells, base_keys), settings, base)
     pairs = pair_stats(cells, base_keys, hot_rows=hot_rows)
     pairs = attach_settings(pairs, settings, base).withColumn("distance", metric_expr(F.col("metric")))
     return points, pairs
@@ -85,12 +89,12 @@ def range_count(values: DataFrame, probes: DataFrame, keys: list[str]) -> DataFr
     """For each probe ``(keys, t)``, the total ``n`` of values with ``value <= t``.
 
     Two levels keep every window small: a prefix over mass buckets of width
-    1/64 per group, and a running count inside one bucket. Values are
+    1/64 (in nano-units) per group, and a running count inside one bucket. Values are
     pre-aggregated (distinct value with its count) before either window.
     """
-    val = values.select(*keys, F.col("value").cast(DIST_TYPE).alias("v"), F.col("n").cast("long").alias("n"))
-    prb = probes.select(*keys, F.col("t").cast(DIST_TYPE).alias("v")).distinct()
-    bucket = F.floor(F.col("v") * F.lit(BUCKETS_PER_UNIT))
+    val = values.select(*keys, F.col("value").cast("long").alias("v"), F.col("n").cast("long").alias("n"))
+    prb = probes.select(*keys, F.col("t").cast("long").alias("v")).distinct()
+    bucket = F.floor(F.col("v") / F.lit(BUCKET_UNITS))
     val = val.withColumn("_b", bucket)
     prb = prb.withColumn("_b", bucket)
     totals = val.groupBy(*keys, "_b").agg(F.sum("n").alias("n")).withColumn("_kind", F.lit(0))
@@ -123,7 +127,7 @@ def degrees(points: DataFrame, near: DataFrame, keys: list[str]) -> DataFrame:
     """
     lightest = points.groupBy(*keys).agg(F.min("mass").alias("_gmin"))
     probes = (points.join(lightest, keys).where(F.col("mass") <= F.col("eps") - F.col("_gmin"))
-              .select(*keys, "point_id", (F.col("eps") - F.col("mass")).cast(DIST_TYPE).alias("t")))
+              .select(*keys, "point_id", (F.col("eps") - F.col("mass")).alias("t")))
     hist = points.groupBy(*keys, F.col("mass").alias("value")).agg(F.count("*").alias("n"))
     counted = (probes.join(range_count(hist, probes, keys), [*keys, "t"])
                .select(*keys, "point_id", F.col("count").alias("_rc")))
@@ -159,20 +163,22 @@ def neighbor_edges(points: DataFrame, pairs: DataFrame, keys: list[str]) -> Data
     near = pairs.where(F.col("distance") <= F.col("eps"))
     far = (threshold_pairs(points, keys).join(near.select(*keys, "point_id", "neighbor_id"),
                                               [*keys, "point_id", "neighbor_id"], "left_anti")
-           .withColumn("distance", (F.col("mass_a") + F.col("mass_b")).cast(DIST_TYPE)))
+           .withColumn("distance", F.col("mass_a") + F.col("mass_b")))
     cols = [*keys, "point_id", "neighbor_id", "mass_a", "mass_b", "distance"]
     both = mirrored(near.select(*cols).unionByName(far.select(*cols)), keys, ("distance",))
     loops = points.select(*keys, "point_id", F.col("point_id").alias("neighbor_id"),
                           F.col("mass").alias("mass_a"), F.col("mass").alias("mass_b"),
-                          F.lit(0).cast(DIST_TYPE).alias("distance"))
-    return both.unionByName(loops).select(*keys, "point_id", "neighbor_id", F.col("distance").cast(DIST_TYPE))
+                          F.lit(0).cast("long").alias("distance"))
+    return both.unionByName(loops).select(*keys, "point_id", "neighbor_id",
+                                          from_units(F.col("distance")).alias("distance"))
 
 
 @dataclass
 class DensityModel:
     """The pieces every density clustering shares.
 
-    ``points``: keys, point_id, mass, eps, min_pts, degree, is_core.
+    ``points``: keys, point_id, mass, eps, min_pts, degree, is_core (mass
+    and eps in nano-units).
     ``components``: keys, point_id, component_id for core points.
     ``candidates``: keys, point_id, component_id, one row per distinct
     candidate (the components of a point's core neighbours).

@@ -20,31 +20,35 @@ and shuffles it otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mistgrid.functions.cells import DIST_TYPE, MASS_TYPE
+from mistgrid.functions.cells import from_units, to_units
 
 DEFAULT_HOT_ROWS = 4096
 
 
 def with_mass(cells: DataFrame, keys: tuple[str, ...] = ("space_id",)) -> DataFrame:
-    """Cell rows with their point's exact ``mass`` attached."""
-    masses = cells.groupBy(*keys, "point_id").agg(F.sum("prob").cast(MASS_TYPE).alias("mass"))
-    return cells.join(masses, [*keys, "point_id"])
+    """Cell rows with ``pu`` (probability) and ``mass`` (the point's total), in nano-units."""
+    units = cells.withColumn("pu", to_units(F.col("prob")))
+    w = Window.partitionBy(*keys, "point_id")
+    return units.withColumn("mass", F.sum("pu").over(w))
 
 
-def _salted_sides(left: DataFrame, right: DataFrame, keys: list[str], hot_rows: int):
-    """Adds a salt to both sides of a cell join; hot cells get many buckets."""
-    occupancy = right.groupBy(*keys, "cell").agg(F.count("*").alias("_k"))
+def _salted(cells: DataFrame, keys: list[str], hot_rows: int) -> DataFrame:
+    """Adds ``_s``, the number of salt buckets of each row's cell (1 unless hot)."""
+    occupancy = cells.groupBy(*keys, "cell").agg(F.count("*").alias("_k"))
     hot = (occupancy.where(F.col("_k") > hot_rows)
            .select(*keys, "cell", F.ceil(F.col("_k") / F.lit(hot_rows)).cast("int").alias("_s")))
+    return cells.join(hot, [*keys, "cell"], "left").withColumn("_s", F.coalesce(F.col("_s"), F.lit(1)))
 
-    def salted(df):
-        return df.join(hot, [*keys, "cell"], "left").withColumn("_s", F.coalesce(F.col("_s"), F.lit(1)))
 
-    lhs = salted(left).withColumn("_salt", F.pmod(F.xxhash64("point_id"), F.col("_s")).cast("int"))
-    rhs = salted(right).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)))
+def _sides(left: DataFrame, right: DataFrame, keys: list[str], hot_rows: int, same: bool):
+    """Salted join sides: the left side picks one bucket, the right side fills all."""
+    rs = _salted(right, keys, hot_rows)
+    ls = rs if same else _salted(left, keys, hot_rows)
+    lhs = ls.withColumn("_salt", F.pmod(F.xxhash64("point_id"), F.col("_s")).cast("int"))
+    rhs = rs.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)))
     return lhs, rhs
 
 
@@ -53,16 +57,17 @@ def cell_join_stats(left: DataFrame, right: DataFrame, keys: tuple[str, ...] = (
                     hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Per pair (left point, right point) sharing a cell, the sums distances need.
 
-    Both inputs are cell rows with ``mass`` attached. With ``ordered`` only
-    pairs with ``point_id < neighbor_id`` are kept (one row per unordered
-    pair of a self-join); otherwise every pair is kept, self pairs included.
+    Both inputs come from :func:`with_mass`. With ``ordered`` only pairs
+    with ``point_id < neighbor_id`` are kept (one row per unordered pair of
+    a self-join); otherwise every pair is kept, self pairs included. Sums
+    and masses are in nano-units; the KL sum is a double.
     """
     keys = list(keys)
-    cols = [*keys, "point_id", "cell", "prob", "mass"]
-    lhs, rhs = _salted_sides(left.select(*cols), right.select(*cols), keys, hot_rows)
-    a = lhs.select(*keys, "cell", "_salt", F.col("point_id").alias("a"), F.col("prob").alias("pa"),
+    cols = [*keys, "point_id", "cell", "pu", "mass"]
+    lhs, rhs = _sides(left.select(*cols), right.select(*cols), keys, hot_rows, left is right)
+    a = lhs.select(*keys, "cell", "_salt", F.col("point_id").alias("a"), F.col("pu").alias("pa"),
                    F.col("mass").alias("ma"))
-    b = rhs.select(*keys, "cell", "_salt", F.col("point_id").alias("b"), F.col("prob").alias("pb"),
+    b = rhs.select(*keys, "cell", "_salt", F.col("point_id").alias("b"), F.col("pu").alias("pb"),
                    F.col("mass").alias("mb"))
     joined = a.join(b, [*keys, "cell", "_salt"])
     if ordered:
@@ -74,12 +79,17 @@ def cell_join_stats(left: DataFrame, right: DataFrame, keys: tuple[str, ...] = (
     if with_kl:
         pa, pb = F.col("pa").cast("double"), F.col("pb").cast("double")
         zero = (F.col("pa") == 0) | (F.col("pb") == 0)
-        term = F.when(zero, F.lit(None).cast("double")).otherwise((pa - pb) * F.log(pa / pb))
+        term = F.when(zero, F.lit(None).cast("double")).otherwise((pa - pb) / F.lit(1e9) * F.log(pa / pb))
         aggs += [F.sum(term).alias("kl_sum"), F.bool_or(zero).alias("zero_cell")]
     return (joined.groupBy(*keys, F.col("a").alias("point_id"), F.col("b").alias("neighbor_id"))
             .agg(*aggs))
 
 
+def unit_masses(cells: DataFrame, keys: tuple[str, ...] = ("space_id",)) -> DataFrame:
+    """``keys..., point_id, mass`` with the mass in nano-units."""
+    return cells.groupBy(*keys, "point_id").agg(F.sum(to_units(F.col("prob"))).alias("mass"))
+
+
 def pair_stats(cells: DataFrame, keys: tuple[str, ...] = ("space_id",), with_kl: bool = False,
                hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """One row per unordered pair sharing a cell (``point_id < neighbor_id``).
@@ -92,11 +102,13 @@ def pair_stats(cells: DataFrame, keys: tuple[str, ...] = ("space_id",), with_kl:
 
 
 def support_expr() -> Column:
-    return (F.col("mass_a") + F.col("mass_b") - F.col("sum_pq")).cast(DIST_TYPE)
+    """Support distance of a pair_stats row, in nano-units."""
+    return F.col("mass_a") + F.col("mass_b") - F.col("sum_pq")
 
 
 def l1_expr() -> Column:
-    return (F.col("mass_a") + F.col("mass_b") - F.lit(2) * F.col("sum_min")).cast(DIST_TYPE)
+    """L1 distance of a pair_stats row, in nano-units."""
+    return F.col("mass_a") + F.col("mass_b") - F.lit(2) * F.col("sum_min")
 
 
 def metric_expr(metric: Column | str) -> Column:
@@ -115,13 +127,13 @@ def check_metric(metric: str) -> str:
 def support_distance(cells: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Support distance of every unordered pair sharing a cell, per space."""
     return pair_stats(cells, hot_rows=hot_rows).select(
-        "space_id", "point_id", "neighbor_id", "shared_cells", support_expr().alias("distance"))
+        "space_id", "point_id", "neighbor_id", "shared_cells", from_units(support_expr()).alias("distance"))
 
 
 def l1_distance(cells: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """True L1 distance of every unordered pair sharing a cell, per space."""
     return pair_stats(cells, hot_rows=hot_rows).select(
-        "space_id", "point_id", "neighbor_id", l1_expr().alias("distance"))
+        "space_id", "point_id", "neighbor_id", from_units(l1_expr()).alias("distance"))
 
 
 def symmetric_kl(cells: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
