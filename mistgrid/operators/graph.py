@@ -43,6 +43,19 @@ def _small_star(edges: DataFrame, keys: list[str]) -> DataFrame:
     return _canon(leaves.unionByName(centre), keys)
 
 
+def is_star_forest(edges: DataFrame, keys: list[str]) -> bool:
+    """True when every edge points a leaf at its component's smallest node.
+
+    That holds exactly when no node is both a source and a target and no
+    source has two targets, and it is the fixed point of both star steps.
+    One aggregation answers it.
+    """
+    ends = (edges.select(*keys, F.col("src").alias("n"), F.lit(1).alias("_out"), F.lit(0).alias("_in"))
+            .unionByName(edges.select(*keys, F.col("dst").alias("n"), F.lit(0).alias("_out"), F.lit(1).alias("_in"))))
+    per = ends.groupBy(*keys, "n").agg(F.sum("_out").alias("_out"), F.max("_in").alias("_in"))
+    return per.where((F.col("_out") > 1) | ((F.col("_out") >= 1) & (F.col("_in") >= 1))).isEmpty()
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, keys: tuple[str, ...] = (),
                          stages: Stages | None = None, name: str = "cc",
                          max_rounds: int = 200) -> DataFrame:
@@ -57,13 +70,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, keys: tuple[str,
     stages = stages or Stages(spark)
     current = stages.keep(_canon(edges.select(*keys, "src", "dst"), keys), f"{name}_r0")
     for rnd in range(1, max_rounds + 1):
-        step = _small_star(_large_star(current, keys), keys)
-        nxt = stages.keep(step, f"{name}_r{rnd}")
-        same = (nxt.count() == current.count()
-                and nxt.join(current, [*keys, "src", "dst"], "left_anti").isEmpty())
-        current = nxt
-        if same:
+        if is_star_forest(current, keys):
             break
+        current = stages.keep(_small_star(_large_star(current, keys), keys), f"{name}_r{rnd}")
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     parent = current.groupBy(*keys, "src").agg(F.min("dst").alias("_p"))

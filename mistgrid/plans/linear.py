@@ -22,8 +22,14 @@ KEYS = ["space_id"]
 
 def model_for(cell_table: DataFrame, eps=EPS, min_pts: int = MIN_PTS, metric: str = METRIC,
               stages: Stages | None = None, name: str = "linear") -> density.DensityModel:
-    """The density model of a cell table, one group per space."""
-    points, pairs = density.graph_inputs(cell_table, density.fixed_settings(eps, min_pts, metric))
+    """The density model of a cell table, one group per space.
+
+    The cell table is staged first: the cell join, the masses and the
+    degrees all read it, and it should be computed once.
+    """
+    stages = stages or Stages(cell_table.sparkSession)
+    staged = stages.keep(cell_table.select("space_id", "point_id", "cell", "prob"), f"{name}_cells")
+    points, pairs = density.graph_inputs(staged, density.fixed_settings(eps, min_pts, metric))
     return density.build_model(points, pairs, KEYS, stages=stages, name=name)
 
 

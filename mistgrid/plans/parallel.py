@@ -51,9 +51,10 @@ def expand_halo(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _local(spark: SparkSession, base: str, stages: Stages):
-    table = table_cells(spark, base)
+    table = stages.keep(table_cells(spark, base), "cells")
     points, pairs = density.graph_inputs(table, density.fixed_settings(EPS, MIN_PTS, METRIC))
-    members = halo_members(spark, base)
+    assigned = slabs.assign_slabs(table, default_splits(spark, base), KEYS)
+    members = slabs.expand_halo(assigned, default_splits(spark, base), cell_sizes(spark, base), KEYS)
     return slabs.local_dbscan(points, pairs, members, KEYS, stages=stages)
 
 
