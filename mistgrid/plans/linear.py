@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mistgrid.operators import density
 from mistgrid.operators.points import expected_position
-from mistgrid.plans.common import EPS, METRIC, MIN_PTS, cells
+from mistgrid.plans.common import CURRENT_CELLS_CTE, EPS, METRIC, MIN_PTS, NEIGHBOR_EDGES_CTE, cells
 from mistgrid.plans.neighbors import late_points, timed_current
 from mistgrid.session import Stages
 
@@ -195,3 +195,9 @@ def assign_late_points(spark: SparkSession, base: str) -> DataFrame:
             .groupBy("space_id", "probe_id").agg(F.min("cluster_id").alias("cluster_id")))
     return (late.join(best.withColumnRenamed("probe_id", "point_id"), KEYS + ["point_id"], "left")
             .select("space_id", "point_id", "cluster_id"))
+
+
+# Reference SQL (DuckDB) for the core flags, used by the tests.
+CORE_POINTS_SQL = CURRENT_CELLS_CTE + NEIGHBOR_EDGES_CTE + """
+SELECT space_id, point_id, count(*) AS degree, count(*) >= 6 AS is_core FROM edges GROUP BY space_id, point_id
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mistgrid.operators import density, slabs
-from mistgrid.plans.common import EPS, METRIC, MIN_PTS, cells
+from mistgrid.plans.common import CURRENT_CELLS_CTE, EPS, METRIC, MIN_PTS, NEIGHBOR_EDGES_CTE, cells
 from mistgrid.plans.linear import model_for
 from mistgrid.session import Stages
 from mistgrid.tables import load
@@ -96,3 +96,47 @@ def compare_linear_parallel(spark: SparkSession, base: str) -> DataFrame:
     linear = density.disband_members(model_for(table, stages=Stages(spark)))
     parallel = partitioned_dbscan(spark, base)
     return slabs.pair_agreement(linear, parallel, table.select("space_id", "point_id"), KEYS)
+
+
+# Reference SQL (DuckDB) for the slab jobs, used by the tests: positions on
+# axis 0, the default split at half the axis length, and the overlap copies.
+SLABS_CTE = """,
+pos AS (
+  SELECT c.space_id, c.point_id,
+         CAST(sum((c.cell[1].lo + c.cell[1].hi) * c.prob) / 2 AS DECIMAL(24,9)) AS position
+  FROM cur c JOIN spaces s ON s.space_id = c.space_id WHERE s.source = 'table'
+  GROUP BY c.space_id, c.point_id
+),
+slabs AS (
+  SELECT p.space_id, p.point_id, p.position, s.axis_length // 2 AS split, s.cell_size,
+         CAST(CASE WHEN p.position >= s.axis_length // 2 THEN 1 ELSE 0 END AS INT) AS slab_id
+  FROM pos p JOIN spaces s ON s.space_id = p.space_id
+),
+halo AS (
+  SELECT space_id, slab_id, point_id, false AS is_halo FROM slabs
+  UNION ALL
+  SELECT space_id, CAST(0 AS INT), point_id, true FROM slabs
+  WHERE slab_id = 1 AND position >= split AND position <= split + cell_size
+)
+"""
+
+ASSIGN_SLABS_SQL = CURRENT_CELLS_CTE + SLABS_CTE + """
+SELECT space_id, point_id, position, slab_id FROM slabs
+"""
+
+EXPAND_HALO_SQL = CURRENT_CELLS_CTE + SLABS_CTE + """
+SELECT space_id, slab_id, point_id, is_halo FROM halo
+"""
+
+SLAB_BALANCE_SQL = CURRENT_CELLS_CTE + SLABS_CTE + """
+SELECT space_id, slab_id, count(*) AS n_points, count(*) FILTER (WHERE is_halo) AS n_halo
+FROM halo GROUP BY space_id, slab_id
+"""
+
+SPLIT_LOST_EDGES_SQL = CURRENT_CELLS_CTE + NEIGHBOR_EDGES_CTE + SLABS_CTE + """
+SELECT e.space_id, e.point_id, e.neighbor_id, e.distance FROM edges e
+WHERE e.point_id < e.neighbor_id
+  AND e.space_id IN (SELECT space_id FROM spaces WHERE source = 'table')
+  AND NOT EXISTS (SELECT 1 FROM halo h1 JOIN halo h2 ON h1.space_id = h2.space_id AND h1.slab_id = h2.slab_id
+                  WHERE h1.point_id = e.point_id AND h2.point_id = e.neighbor_id)
+"""

@@ -82,3 +82,14 @@ SELECT space_id, point_id, cell,
             AS DECIMAL(12,9)) AS prob
 FROM parts
 """
+
+ASSEMBLE_POINTS_SQL = CURRENT_CELLS_CTE + """
+SELECT space_id, point_id, list({'cell': cell, 'prob': prob} ORDER BY cell) AS cells,
+       CAST(count(*) AS INT) AS n_cells, CAST(sum(prob) AS DECIMAL(22,9)) AS mass,
+       CAST(count(*) FILTER (WHERE prob = 0) AS INT) AS n_zero
+FROM cur GROUP BY space_id, point_id
+"""
+
+EXPLODE_POINTS_SQL = CURRENT_CELLS_CTE + """
+SELECT space_id, point_id, cell, prob FROM cur
+"""
