@@ -97,3 +97,8 @@ ORPHAN_MEMBERS_SQL = CURRENT_CELLS_CTE + """
 SELECT DISTINCT run_id, slab_id, local_id, point_id FROM slab_members m
 WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.point_id = m.point_id)
 """
+
+WRITE_LOCAL_CLUSTERS_SQL = CURRENT_CELLS_CTE + """,
+m AS (SELECT DISTINCT run_id, slab_id, local_id, point_id FROM slab_members)
+SELECT m.run_id, m.slab_id, m.local_id, m.point_id, c.cell, c.prob FROM m JOIN cur c ON c.point_id = m.point_id
+"""

@@ -87,3 +87,15 @@ SELECT max(space_id) AS space_id, point_id, count(*) AS repeated_cells,
        count(*) FILTER (WHERE n_prob > 1) AS corrected_cells
 FROM per_cell GROUP BY point_id
 """
+
+INGEST_COUNTS_SQL = CURRENT_CELLS_CTE + """,
+rejected AS (""" + CELL_ROW_REJECTS_SQL + """),
+totals AS (
+  SELECT r.space_id, count(*) AS rows, count(j.row_id) AS rejected
+  FROM cell_rows r LEFT JOIN rejected j ON j.row_id = r.row_id GROUP BY r.space_id
+),
+kept AS (SELECT space_id, count(*) AS current, count(DISTINCT point_id) AS points FROM cur GROUP BY space_id)
+SELECT t.space_id, t.rows, t.rejected, t.rows - t.rejected - coalesce(k.current, 0) AS superseded,
+       coalesce(k.current, 0) AS current, coalesce(k.points, 0) AS points
+FROM totals t LEFT JOIN kept k ON k.space_id = t.space_id
+"""
