@@ -29,12 +29,32 @@ DEFAULT_HOT_ROWS = 4096
 
 
 def with_mass(cells: DataFrame, keys: tuple[str, ...] = ("space_id",)) -> DataFrame:
-    """Cell rows with ``pu`` (probability) and ``mass`` (the point's total), in nano-units."""
+    """Cell rows with ``pu`` (probability) and ``mass`` (the point's total), in nano-units.
+
+    The mass is a window over each point's own cells. On the current cell
+    table, which is hash-partitioned by ``point_id``, the window needs no
+    exchange. Rows that already carry both columns are returned unchanged.
+    """
+    if {"pu", "mass"} <= set(cells.columns):
+        return cells
     units = cells.withColumn("pu", to_units(F.col("prob")))
     w = Window.partitionBy(*keys, "point_id")
     return units.withColumn("mass", F.sum("pu").over(w))
 
 
+def massed(cells: DataFrame, keys: tuple[str, ...] = ("space_id",)) -> DataFrame:
+    """``keys..., point_id, cell, prob, pu, mass``, reusing masses already present.
+
+    Callers that run several joins over one cell table write
+    ``with_mass(cells)`` once and pass it here, so no branch of the plan
+    recomputes the cleaning or shuffles by point again for the mass.
+    """
+    cols = [*keys, "point_id", "cell", "prob"]
+    if {"pu", "mass"} <= set(cells.columns):
+        return cells.select(*cols, "pu", "mass")
+    return with_mass(cells.select(*cols), keys)
+
+
 def _salted(cells: DataFrame, keys: list[str], hot_rows: int) -> DataFrame:
     """Adds ``_s``, the number of salt buckets of each row's cell (1 unless hot)."""
     occupancy = cells.groupBy(*keys, "cell").agg(F.count("*").alias("_k"))
@@ -87,6 +107,8 @@ def cell_join_stats(left: DataFrame, right: DataFrame, keys: tuple[str, ...] = (
 
 def unit_masses(cells: DataFrame, keys: tuple[str, ...] = ("space_id",)) -> DataFrame:
     """``keys..., point_id, mass`` with the mass in nano-units."""
+    if "mass" in cells.columns:
+        return cells.groupBy(*keys, "point_id").agg(F.max("mass").alias("mass"))
     return cells.groupBy(*keys, "point_id").agg(F.sum(to_units(F.col("prob"))).alias("mass"))
 
 
@@ -97,7 +119,7 @@ def pair_stats(cells: DataFrame, keys: tuple[str, ...] = ("space_id",), with_kl:
     Columns: ``keys..., point_id, neighbor_id, shared_cells, mass_a, mass_b,
     sum_pq, sum_min`` and, with ``with_kl``, ``kl_sum`` and ``zero_cell``.
     """
-    base = with_mass(cells.select(*keys, "point_id", "cell", "prob"), tuple(keys))
+    base = massed(cells, tuple(keys))
     return cell_join_stats(base, base, keys, ordered=True, with_kl=with_kl, hot_rows=hot_rows)
 
 

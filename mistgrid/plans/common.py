@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mistgrid.operators.distance import with_mass
+from mistgrid.session import Stages
 from mistgrid.sources.cell_rows import current_cells
 from mistgrid.tables import load
 
@@ -27,6 +29,22 @@ def cells(spark: SparkSession, base: str) -> DataFrame:
     return current(spark, base).select("space_id", "point_id", "cell", "prob")
 
 
+def staged_with_mass(table: DataFrame, stages: Stages | None = None, name: str = "cells") -> DataFrame:
+    """A cell table with ``pu`` and ``mass`` (nano-units), written once and read back.
+
+    The pair joins read the cell table on both sides and again for masses,
+    hot cells and degrees. Writing it once keeps each of those branches a
+    plain scan instead of a fresh run of the cleaning.
+    """
+    stages = stages or Stages(table.sparkSession)
+    return stages.keep(with_mass(table), name)
+
+
+def massed_cells(spark: SparkSession, base: str, stages: Stages | None = None) -> DataFrame:
+    """Current cells with ``pu`` and ``mass``, staged (see ``staged_with_mass``)."""
+    return staged_with_mass(cells(spark, base), stages)
+
+
 # Reference SQL (DuckDB) shared by the SQL statements of the jobs: the valid
 # delivered rows, the current cells and the point masses.
 CURRENT_CELLS_CTE = """

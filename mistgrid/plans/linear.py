@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mistgrid.operators import density
+from mistgrid.operators.distance import massed
 from mistgrid.operators.points import expected_position
-from mistgrid.plans.common import CURRENT_CELLS_CTE, EPS, METRIC, MIN_PTS, NEIGHBOR_EDGES_CTE, cells
+from mistgrid.plans.common import (CURRENT_CELLS_CTE, EPS, METRIC, MIN_PTS, NEIGHBOR_EDGES_CTE, cells,
+                                   massed_cells, staged_with_mass)
 from mistgrid.plans.neighbors import late_points, timed_current
 from mistgrid.session import Stages
 
@@ -24,11 +26,11 @@ def model_for(cell_table: DataFrame, eps=EPS, min_pts: int = MIN_PTS, metric: st
               stages: Stages | None = None, name: str = "linear") -> density.DensityModel:
     """The density model of a cell table, one group per space.
 
-    The cell table is staged first: the cell join, the masses and the
-    degrees all read it, and it should be computed once.
+    The cell table is staged first, with masses: the cell join, the masses
+    and the degrees all read it, and it should be computed once.
     """
     stages = stages or Stages(cell_table.sparkSession)
-    staged = stages.keep(cell_table.select("space_id", "point_id", "cell", "prob"), f"{name}_cells")
+    staged = staged_with_mass(massed(cell_table), stages, f"{name}_cells")
     points, pairs = density.graph_inputs(staged, density.fixed_settings(eps, min_pts, metric))
     return density.build_model(points, pairs, KEYS, stages=stages, name=name)
 
@@ -39,7 +41,7 @@ def linear_model(spark: SparkSession, base: str, work_dir: str | None = None) ->
 
 def core_points(spark: SparkSession, base: str) -> DataFrame:
     """Per point, its neighbour count at eps 0.80 and whether it is a core for min_pts 6."""
-    points, pairs = density.graph_inputs(cells(spark, base), density.fixed_settings(EPS, MIN_PTS, METRIC))
+    points, pairs = density.graph_inputs(massed_cells(spark, base), density.fixed_settings(EPS, MIN_PTS, METRIC))
     near = pairs.where(F.col("distance") <= F.col("eps"))
     return (density.degrees(points, near, KEYS)
             .select("space_id", "point_id", "degree", (F.col("degree") >= F.col("min_pts")).alias("is_core")))
@@ -160,7 +162,7 @@ def eps_sweep_summary(spark: SparkSession, base: str) -> DataFrame:
     value is a group key next to ``space_id``.
     """
     from mistgrid.operators.density import EPS_TYPE
-    table = cells(spark, base)
+    table = massed_cells(spark, base)
     sweep = spark.createDataFrame([(e,) for e in SWEEP_EPS], "eps_text string")
     settings = (table.select("space_id").distinct().crossJoin(sweep)
                 .select("space_id", F.col("eps_text").cast("decimal(4,2)").alias("sweep"),
@@ -181,8 +183,8 @@ def eps_sweep_summary(spark: SparkSession, base: str) -> DataFrame:
 def assign_late_points(spark: SparkSession, base: str) -> DataFrame:
     """Cluster on-time points, then attach each late point via its on-time core neighbours."""
     from mistgrid.operators.neighbors import range_query
-    timed = timed_current(spark, base)
-    table = timed.select("space_id", "point_id", "cell", "prob")
+    timed = staged_with_mass(timed_current(spark, base))
+    table = massed(timed)
     late = late_points(timed)
     on_time = table.join(late, KEYS + ["point_id"], "left_anti")
     model = model_for(on_time, stages=Stages(spark), name="ontime")

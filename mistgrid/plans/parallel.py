@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mistgrid.operators import density, slabs
-from mistgrid.plans.common import CURRENT_CELLS_CTE, EPS, METRIC, MIN_PTS, NEIGHBOR_EDGES_CTE, cells
+from mistgrid.plans.common import (CURRENT_CELLS_CTE, EPS, METRIC, MIN_PTS, NEIGHBOR_EDGES_CTE, cells,
+                                   staged_with_mass)
 from mistgrid.plans.linear import model_for
 from mistgrid.session import Stages
 from mistgrid.tables import load
@@ -40,8 +41,9 @@ def assign_slabs(spark: SparkSession, base: str) -> DataFrame:
     return slabs.assign_slabs(table_cells(spark, base), default_splits(spark, base), KEYS)
 
 
-def halo_members(spark: SparkSession, base: str) -> DataFrame:
-    assigned = slabs.assign_slabs(table_cells(spark, base), default_splits(spark, base), KEYS)
+def halo_members(spark: SparkSession, base: str, table: DataFrame | None = None) -> DataFrame:
+    table = table_cells(spark, base) if table is None else table
+    assigned = slabs.assign_slabs(table, default_splits(spark, base), KEYS)
     return slabs.expand_halo(assigned, default_splits(spark, base), cell_sizes(spark, base), KEYS)
 
 
@@ -51,7 +53,7 @@ def expand_halo(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _local(spark: SparkSession, base: str, stages: Stages):
-    table = stages.keep(table_cells(spark, base), "cells")
+    table = staged_with_mass(table_cells(spark, base), stages)
     points, pairs = density.graph_inputs(table, density.fixed_settings(EPS, MIN_PTS, METRIC))
     assigned = slabs.assign_slabs(table, default_splits(spark, base), KEYS)
     members = slabs.expand_halo(assigned, default_splits(spark, base), cell_sizes(spark, base), KEYS)
@@ -84,9 +86,10 @@ def slab_balance(spark: SparkSession, base: str) -> DataFrame:
 
 def split_lost_edges(spark: SparkSession, base: str) -> DataFrame:
     """Neighbour edges at eps 0.80 that no slab sees whole."""
-    points, pairs = density.graph_inputs(table_cells(spark, base), density.fixed_settings(EPS, MIN_PTS, METRIC))
+    table = staged_with_mass(table_cells(spark, base))
+    points, pairs = density.graph_inputs(table, density.fixed_settings(EPS, MIN_PTS, METRIC))
     edges = density.neighbor_edges(points, pairs, KEYS)
-    return slabs.lost_edges(edges, halo_members(spark, base), KEYS) \
+    return slabs.lost_edges(edges, halo_members(spark, base, table), KEYS) \
         .select("space_id", "point_id", "neighbor_id", "distance")
 
 
