@@ -62,12 +62,13 @@ def current_cells(cell_rows: DataFrame, spaces: DataFrame, keep_time: bool = Fal
     ``keep_time`` also the kept row's ingested_at and observed_at, which
     merges into a stored table and lateness checks need.
 
-    Valid rows are hash-partitioned by point_id straight after the scan.
-    That one exchange serves the deduplication (grouped by point_id and
-    cell) and every later per-point step, and spreads the work even when
-    the input arrives as a few large files.
+    Delivered rows are hash-partitioned by point_id straight after the
+    scan. That one exchange serves validation (a broadcast join keeps the
+    partitioning), the deduplication (grouped by point_id and cell) and
+    every later per-point step, and it spreads the work even when the
+    input arrives as a few large files.
     """
-    return latest_per_cell(valid_rows(cell_rows, spaces).repartition("point_id"), keep_time)
+    return latest_per_cell(valid_rows(cell_rows.repartition("point_id"), spaces), keep_time)
 
 
 def cell_row_rejects(cell_rows: DataFrame, spaces: DataFrame) -> DataFrame:
