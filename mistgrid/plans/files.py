@@ -153,3 +153,70 @@ SELECT s.space_id, CAST(data_dimension AS INTEGER) AS data_dimension,
             ELSE data_dimension = s.dimension AND min_axis_length <= s.axis_length END AS consistent
 FROM spaces s LEFT JOIN shown USING (space_id)
 """
+
+# Every non-blank upload line with its first failing check (null when
+# accepted), parsed with the space's sidecar dimension, else the declared one.
+UPLOAD_LINES_CTE = r"""
+WITH info_lines AS (
+  SELECT space_id, list_filter(list_transform(string_split_regex(info_text, '\r?\n'),
+           lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')), lambda x: x <> '') AS l
+  FROM spaces WHERE info_text IS NOT NULL
+),
+info AS (
+  SELECT space_id,
+    CASE WHEN regexp_full_match(coalesce(l[1], ''), '[0-9]+') THEN TRY_CAST(l[1] AS INTEGER) END AS d,
+    CASE WHEN regexp_full_match(coalesce(l[2], ''), '[0-9]+') THEN TRY_CAST(l[2] AS INTEGER) END AS a
+  FROM info_lines
+),
+dims AS (
+  SELECT s.space_id, coalesce(CASE WHEN i.d > 0 AND i.a > 0 THEN i.d END, s.dimension) AS dimension
+  FROM spaces s LEFT JOIN info i ON i.space_id = s.space_id
+),
+raw AS (
+  SELECT t.line_id, t.space_id, t.file_name, t.line_no, d.dimension,
+         regexp_replace(regexp_replace(t.line, '^\x{FEFF}', ''), '\r$', '') AS txt
+  FROM text_lines t LEFT JOIN dims d ON d.space_id = t.space_id
+),
+fields AS (
+  SELECT *, list_transform(string_split(txt, ','),
+              lambda x: regexp_replace(x, '^[\s\x{FEFF}]+|[\s\x{FEFF}]+$', '', 'g')) AS f
+  FROM raw WHERE regexp_replace(txt, '^[\s\x{FEFF}]+|[\s\x{FEFF}]+$', '', 'g') <> ''
+),
+parsed AS (
+  SELECT line_id, space_id, file_name, line_no,
+    coalesce(dimension IS NOT NULL AND len(f) = dimension + 2, false) AS ok_fields,
+    CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS point_id,
+    list_transform(f[2:dimension + 1], lambda b: {
+      'lo': TRY_CAST(regexp_extract(b, '^(-?[0-9]+)-(-?[0-9]+)$', 1) AS INTEGER),
+      'hi': TRY_CAST(regexp_extract(b, '^(-?[0-9]+)-(-?[0-9]+)$', 2) AS INTEGER)}) AS cell,
+    CASE WHEN regexp_full_match(f[dimension + 2], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(f[dimension + 2] AS DECIMAL(38,18)) END AS p
+  FROM fields
+),
+checked AS (
+  SELECT *,
+    CASE WHEN NOT ok_fields THEN 'fields'
+         WHEN point_id IS NULL OR p IS NULL
+              OR coalesce(list_bool_or(list_transform(cell, lambda x: x.lo IS NULL OR x.hi IS NULL)), false)
+           THEN 'number'
+         WHEN p < 0 OR p > 1 OR coalesce(list_bool_or(list_transform(cell, lambda x: x.lo > x.hi)), false)
+           THEN 'range' END AS first_reason,
+    CAST(round_even(p, 9) AS DECIMAL(12,9)) AS prob
+  FROM parsed
+),
+marked AS (
+  SELECT *, CASE WHEN first_reason IS NULL
+                  AND count(*) FILTER (WHERE first_reason IS NULL)
+                      OVER (PARTITION BY space_id, point_id, cell) > 1 THEN 'duplicate'
+                 ELSE first_reason END AS reason
+  FROM checked
+)
+"""
+
+READ_POINTS_SQL = UPLOAD_LINES_CTE + """
+SELECT space_id, point_id, cell, prob FROM marked WHERE reason IS NULL
+"""
+
+READ_POINT_REJECTS_SQL = UPLOAD_LINES_CTE + """
+SELECT line_id, space_id, file_name, line_no, reason FROM marked WHERE reason IS NOT NULL
+"""
