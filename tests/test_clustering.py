@@ -93,7 +93,9 @@ def test_tie_at_eps_and_disjoint_neighbours(spark):
 
 
 CASES = [("sf0.001", "0.80", 6, "support"), ("sf0.001", "1.50", 6, "support"), ("sf0.001", "1.99", 8, "l1"),
-         ("sf0.001", "0.40", 2, "support"), ("odd", "0.80", 6, "support")]
+         ("sf0.001", "0.40", 2, "support"), ("odd", "0.80", 6, "support"),
+         # The first scale where the plain and the disbanding clusterings differ at the defaults.
+         ("sf0.01", "0.80", 6, "support")]
 
 
 @pytest.mark.parametrize("folder,eps,min_pts,metric", CASES)
