@@ -163,8 +163,8 @@ def eps_sweep_summary(spark: SparkSession, base: str) -> DataFrame:
     """
     from mistgrid.operators.density import EPS_TYPE
     table = massed_cells(spark, base)
-    sweep = spark.createDataFrame([(e,) for e in SWEEP_EPS], "eps_text string")
-    settings = (table.select("space_id").distinct().crossJoin(sweep)
+    sweep = F.explode(F.array(*[F.lit(e) for e in SWEEP_EPS])).alias("eps_text")
+    settings = (table.select("space_id").distinct().select("space_id", sweep)
                 .select("space_id", F.col("eps_text").cast("decimal(4,2)").alias("sweep"),
                         F.col("eps_text").cast(EPS_TYPE).alias("eps"), F.lit(MIN_PTS).alias("min_pts"),
                         F.lit(METRIC).alias("metric")))

@@ -119,3 +119,18 @@ def test_same_result_after_repartition(spark, data_dir):
     shuffled = cells.repartition(3, "cell")
     second = {tuple(r) for r in density.disband_members(linear.model_for(shuffled, stages=Stages(spark))).collect()}
     assert first == second
+
+
+def test_eps_sweep_matches_sequential_model(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    rows = [(r.space_id, r.point_id, tuple((i.lo, i.hi) for i in r.cell), r.prob)
+            for r in common.cells(spark, base).collect()]
+    expected = set()
+    for space_id, pts in sm.group_points(rows).items():
+        for eps in linear.SWEEP_EPS:
+            members = sm.scan(pts, eps, linear.MIN_PTS, disband=True)
+            cores = sum(1 for d in sm.degrees(pts, eps).values() if d >= linear.MIN_PTS)
+            expected.add((space_id, Decimal(eps), len(set(members.values())), len(members), cores))
+    got = {(r.space_id, r.eps, r.n_clusters, r.n_clustered, r.n_core)
+           for r in linear.eps_sweep_summary(spark, base).collect()}
+    assert got == expected
