@@ -77,3 +77,52 @@ def group_points(rows) -> dict:
     for space, point, cell, prob in rows:
         spaces[space].setdefault(point, {})[cell] = Decimal(str(prob))
     return spaces
+
+
+def slab_scan(pts: dict, eps, min_pts: int, metric: str, axis: int, splits: list, cell_size: int):
+    """The parallel clustering: ``([(slab, local_id, point)], {point: cluster_id})``.
+
+    Slabs by the expected position on ``axis``, points just above each split
+    copied into the slab below, a plain scan per slab, local clusters sharing
+    a point united, groups under ``min_pts`` distinct points dropped.
+    """
+    slabs = defaultdict(set)
+    for p, cells in pts.items():
+        if any(len(c) <= axis for c in cells):
+            continue
+        x = sum((Decimal(c[axis][0] + c[axis][1]) * pr for c, pr in cells.items()), Decimal(0)) / 2
+        own = sum(1 for s in splits if s <= x)
+        slabs[own].add(p)
+        for i, s in enumerate(splits):
+            if own == i + 1 and s <= x <= s + cell_size:
+                slabs[i].add(p)
+    parent = {}
+
+    def find(n):
+        while parent[n] != n:
+            parent[n] = parent[parent[n]]
+            n = parent[n]
+        return n
+
+    owner = {}
+    members = defaultdict(set)
+    local_rows = []
+    for slab, ids in slabs.items():
+        for p, local in scan({p: pts[p] for p in ids}, eps, min_pts, metric).items():
+            node = (slab, local)
+            local_rows.append((slab, local, p))
+            parent.setdefault(node, node)
+            members[node].add(p)
+            if p in owner:
+                a, b = find(owner[p]), find(node)
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+            owner[p] = node
+    groups = defaultdict(set)
+    names = defaultdict(list)
+    for node, ids in members.items():
+        root = find(node)
+        groups[root] |= ids
+        names[root].append(node[1])
+    merged = {p: min(names[root]) for root, ids in groups.items() if len(ids) >= min_pts for p in ids}
+    return local_rows, merged

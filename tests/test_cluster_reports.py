@@ -12,7 +12,8 @@ from collections import defaultdict
 import pytest
 
 import sequential_model as sm
-from mistgrid.plans import common, linear
+from mistgrid.plans import common, linear, parallel
+from mistgrid.tables import load
 
 EPS, MIN_PTS = "0.80", 6
 
@@ -95,3 +96,33 @@ def test_cluster_summary(spark, case):
     got = {r.space_id: (r.n_clusters, r.n_clustered, r.n_points, r.n_noise)
            for r in linear.cluster_summary(spark, base).collect()}
     assert got == expected
+
+
+@pytest.fixture(scope="module")
+def slab_case(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    spaces = {r.space_id: r for r in load(spark, base, "spaces").collect()}
+    rows = [(r.space_id, r.point_id, tuple((i.lo, i.hi) for i in r.cell), r.prob)
+            for r in common.cells(spark, base).collect()]
+    local, merged = set(), set()
+    for space_id, pts in sm.group_points(rows).items():
+        space = spaces[space_id]
+        if space.source != "table":
+            continue
+        rows_local, labels = sm.slab_scan(pts, EPS, MIN_PTS, "support", 0, [space.axis_length // 2],
+                                          space.cell_size)
+        local |= {(space_id, slab, lid, p) for slab, lid, p in rows_local}
+        merged |= {(space_id, c, p) for p, c in labels.items()}
+    return base, local, merged
+
+
+def test_local_dbscan(spark, slab_case):
+    base, local, merged = slab_case
+    got = {(r.space_id, r.slab_id, r.local_id, r.point_id) for r in parallel.local_dbscan(spark, base).collect()}
+    assert local and got == local
+
+
+def test_partitioned_dbscan(spark, slab_case):
+    base, local, merged = slab_case
+    got = {(r.space_id, r.cluster_id, r.point_id) for r in parallel.partitioned_dbscan(spark, base).collect()}
+    assert merged and got == merged
