@@ -33,7 +33,7 @@ def kdist_quantiles(kdist: DataFrame, accuracy: int = 10000) -> DataFrame:
 def pairs_estimate(cells: DataFrame, exact_pairs: DataFrame) -> DataFrame:
     """Upper bound of cell-sharing pairs from cell counts, against the exact count."""
     upper = (cell_occupancy(cells)
-             .groupBy("space_id").agg(F.sum((F.col("n_points") * (F.col("n_points") - 1) / 2).cast("long"))
+             .groupBy("space_id").agg(F.sum(F.shiftright(F.col("n_points").cast("long") * (F.col("n_points") - 1), 1))
                                       .alias("upper_pairs")))
     exact = exact_pairs.groupBy("space_id").agg(F.count("*").alias("exact_pairs"))
     return (upper.join(exact, "space_id", "left")

@@ -83,4 +83,4 @@ def hot_cells(cells: DataFrame, top: int = 20) -> DataFrame:
     w = Window.partitionBy("space_id").orderBy(F.col("n_points").desc(), F.col("cell").asc())
     return (occ.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
             .select("space_id", F.col("rank").cast("int").alias("rank"), "cell", "n_points",
-                    (F.col("n_points") * (F.col("n_points") - 1) / 2).cast("long").alias("pairs")))
+                    F.shiftright(F.col("n_points").cast("long") * (F.col("n_points") - 1), 1).alias("pairs")))
