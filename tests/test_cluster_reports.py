@@ -126,3 +126,56 @@ def test_partitioned_dbscan(spark, slab_case):
     base, local, merged = slab_case
     got = {(r.space_id, r.cluster_id, r.point_id) for r in parallel.partitioned_dbscan(spark, base).collect()}
     assert merged and got == merged
+
+
+def _pairs(n: int) -> int:
+    return n * (n - 1) // 2
+
+
+def test_compare_linear_parallel(spark, case, slab_case):
+    base, space_of, nb, core, plain, disband = case
+    _, _, merged = slab_case
+    par = {p: c for _, c, p in merged}
+    got = {r.space_id: r for r in parallel.compare_linear_parallel(spark, base).collect()}
+    assert got
+    for space_id, r in got.items():
+        pts = [p for p in nb if space_of[p] == space_id]
+        lin_sizes, par_sizes, both = defaultdict(int), defaultdict(int), defaultdict(int)
+        for p in pts:
+            if p in disband:
+                lin_sizes[disband[p]] += 1
+            if p in par:
+                par_sizes[par[p]] += 1
+            if p in disband and p in par:
+                both[(disband[p], par[p])] += 1
+        n_both = sum(_pairs(n) for n in both.values())
+        only_l = sum(_pairs(n) for n in lin_sizes.values()) - n_both
+        only_p = sum(_pairs(n) for n in par_sizes.values()) - n_both
+        assert (r.n_points, r.both, r.only_linear, r.only_parallel) == (len(pts), n_both, only_l, only_p)
+        if len(pts) < 2:
+            assert r.rand_index is None
+        else:
+            assert abs(r.rand_index - (1 - (only_l + only_p) / _pairs(len(pts)))) < 1e-9
+
+
+def test_cluster_profile(spark, case):
+    base, space_of, nb, core, plain, disband = case
+    position = defaultdict(lambda: [sm.Decimal(0), sm.Decimal(0)])
+    for r in common.cells(spark, base).collect():
+        for axis in (0, 1):
+            if axis < len(r.cell):
+                position[r.point_id][axis] += sm.Decimal(r.cell[axis].lo + r.cell[axis].hi) * r.prob / 2
+    clusters = defaultdict(list)
+    for p, c in disband.items():
+        clusters[(space_of[p], c)].append(p)
+    got = {(r.space_id, r.cluster_id): r for r in linear.cluster_profile(spark, base).collect()}
+    assert set(got) == set(clusters)
+    for key, members in clusters.items():
+        r = got[key]
+        xs = [float(position[p][0]) for p in members]
+        ys = [float(position[p][1]) for p in members]
+        n_core = sum(1 for p in members if p in core)
+        assert (r.size, r.n_core, r.n_border) == (len(members), n_core, len(members) - n_core)
+        expected = (sum(xs) / len(xs), sum(ys) / len(ys), min(xs), max(xs), min(ys), max(ys))
+        actual = (r.mean_x, r.mean_y, r.min_x, r.max_x, r.min_y, r.max_y)
+        assert all(abs(a - e) < 1e-6 for a, e in zip(actual, expected)), (key, actual, expected)
