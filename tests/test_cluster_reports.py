@@ -179,3 +179,29 @@ def test_cluster_profile(spark, case):
         expected = (sum(xs) / len(xs), sum(ys) / len(ys), min(xs), max(xs), min(ys), max(ys))
         actual = (r.mean_x, r.mean_y, r.min_x, r.max_x, r.min_y, r.max_y)
         assert all(abs(a - e) < 1e-6 for a, e in zip(actual, expected)), (key, actual, expected)
+
+
+def test_assign_late_points(spark, data_dir):
+    from mistgrid.plans import neighbors
+    base = f"{data_dir}/sf0.01"
+    timed = neighbors.timed_current(spark, base).collect()
+    first_in, observed = {}, {}
+    rows = []
+    for r in timed:
+        first_in[r.point_id] = min(first_in.get(r.point_id, r.ingested_at), r.ingested_at)
+        observed[r.point_id] = max(observed.get(r.point_id, r.observed_at), r.observed_at)
+        rows.append((r.space_id, r.point_id, tuple((i.lo, i.hi) for i in r.cell), r.prob))
+    late = {p for p in first_in if (first_in[p] - observed[p]).total_seconds() > 3600}
+    expected = set()
+    for space_id, pts in sm.group_points(rows).items():
+        on_time = {p: c for p, c in pts.items() if p not in late}
+        labels = sm.scan(on_time, EPS, MIN_PTS, disband=True)
+        cores = {p for p, d in sm.degrees(on_time, EPS).items() if d >= MIN_PTS}
+        nb_all = sm.neighbours(pts, sm.Decimal(EPS))
+        for p in pts:
+            if p in late:
+                reach = [labels[q] for q in nb_all[p] if q in cores and q in labels]
+                expected.add((space_id, p, min(reach) if reach else None))
+    got = {(r.space_id, r.point_id, r.cluster_id) for r in linear.assign_late_points(spark, base).collect()}
+    assert any(c is not None for _, _, c in expected)
+    assert got == expected
