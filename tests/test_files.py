@@ -84,3 +84,14 @@ def test_generator_laws(spark):
     assert all(r.iv.hi == r.iv.lo + 1 for r in bounds)
     again = generate_points(spark, spaces.repartition(2), 200, seed=7)
     assert sorted(map(tuple, cells.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_export_cluster_files_round_trip(spark, data_dir, scratch):
+    from mistgrid.plans import files, linear
+    base = f"{data_dir}/sf0.001"
+    out = f"{scratch}/clusters"
+    returned = {(r.space_id, r.cluster_id, r.line) for r in files.export_cluster_files(spark, base, out).collect()}
+    written = {(r.space_id, r.cluster_id, r.value) for r in spark.read.text(out).collect()}
+    assert returned and written == returned
+    members = {(r.space_id, r.cluster_id, r.point_id) for r in linear.dbscan_disband(spark, base).collect()}
+    assert {(s, c, int(line.split(",")[0])) for s, c, line in written} == members
