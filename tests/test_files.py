@@ -95,3 +95,22 @@ def test_export_cluster_files_round_trip(spark, data_dir, scratch):
     assert returned and written == returned
     members = {(r.space_id, r.cluster_id, r.point_id) for r in linear.dbscan_disband(spark, base).collect()}
     assert {(s, c, int(line.split(",")[0])) for s, c, line in written} == members
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_load_text_dataset_outputs(spark, data_dir, scratch, folder):
+    from compare import duck_rows, same_rows, spark_rows
+    from mistgrid.plans import files
+    from mistgrid.tables import load
+    base = f"{data_dir}/{folder}"
+    target, quarantine = f"{scratch}/cells", f"{scratch}/quarantine"
+    loaded = files.load_text_dataset(spark, load(spark, base, "text_lines"), load(spark, base, "spaces"),
+                                     target, quarantine)
+    ok, a, b = same_rows(spark_rows(loaded), duck_rows(base, files.READ_POINTS_SQL))
+    assert ok, (a, b)
+    ok, a, b = same_rows(spark_rows(spark.read.parquet(quarantine)), duck_rows(base, files.READ_POINT_REJECTS_SQL))
+    assert ok, (a, b)
+    lines = duck_rows(base, "SELECT count(*) FROM (" + files.UPLOAD_LINES_CTE + " SELECT * FROM marked)")[0][0]
+    accepted_lines = duck_rows(base, "SELECT count(*) FROM (" + files.UPLOAD_LINES_CTE
+                               + " SELECT * FROM marked WHERE reason IS NULL)")[0][0]
+    assert accepted_lines + spark.read.parquet(quarantine).count() == lines
