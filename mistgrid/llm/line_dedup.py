@@ -42,22 +42,21 @@ def edit_similar(left: Column, right: Column, least: float) -> Column:
     """Whether at most a share of ``1 - least`` of the longer text must be edited.
 
     The cost of the distance grows with the number of edits it may find, so
-    an eighth of them is tried first: most near copies differ in a word or two.
+    a few are tried first: most near copies differ in a word or two.
     """
     longer = F.greatest(F.length(left), F.length(right))
     allowed = F.floor(longer * F.lit(1 - least) + F.lit(1e-9)).cast("int")
-    few = F.call_function("levenshtein", left, right, F.shiftright(allowed, 3)) >= 0
-    return (F.abs(F.length(left) - F.length(right)) <= allowed) & (
-        few | (F.call_function("levenshtein", left, right, allowed) >= 0))
+    within = [F.call_function("levenshtein", left, right, F.shiftright(allowed, k)) >= 0 for k in (5, 3, 0)]
+    return (F.abs(F.length(left) - F.length(right)) <= allowed) & (within[0] | within[1] | within[2])
 
 
 def line_texts(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
-    """``key, id, fingerprint, line`` for the lines in ``wanted``; the key is their candidate group."""
-    per_doc = wanted.groupBy("at._id", "at._text").agg(F.collect_list(F.struct("id", "component", "fingerprint", "at.n")).alias("wants"))
+    """``key, id, copies, fingerprint, line`` for the lines in ``wanted``; the key is their candidate group."""
+    per_doc = wanted.groupBy("at._id", "at._text").agg(F.collect_list(F.struct("id", "copies", "component", "fingerprint", "at.n")).alias("wants"))
     found = (docs.select("_id", "_text", F.split(text_col, NEWLINE).alias("lines"))
              .join(broadcast_if_few(per_doc), ["_id", "_text"])
              .select("lines", F.explode("wants").alias("want")))
-    return found.select(F.col("want.component").alias("key"), "want.id", "want.fingerprint",
+    return found.select(F.col("want.component").alias("key"), "want.id", "want.copies", "want.fingerprint",
                         normal_text(F.get("lines", F.col("want.n"))).alias("line")).dropDuplicates(["id"])
 
 
@@ -101,11 +100,11 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return edit_similar(F.col(f"{left}.line"), F.col(f"{right}.line"), least_similarity)
 
     keys = F.explode(block_keys(F.col("fingerprint"), max_distance, blocks)).alias("key")
-    near_links = stages.keep(bucket_links(distinct.select(keys, "id", "fingerprint").repartition("key"), near, stages, "near_lines"),
+    near_links = stages.keep(bucket_links(distinct.select(keys, "id", "copies", "fingerprint").repartition("key"), near, stages, "near_lines"),
                              "near_links")
     candidates = near_links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     near_groups = connected_components(candidates, near_links, stages=stages, name="near_groups")
-    wanted = stages.keep(distinct.join(near_groups, "id").select("id", "component", "fingerprint", "at"), "candidate_lines")
+    wanted = stages.keep(distinct.join(near_groups, "id").select("id", "copies", "component", "fingerprint", "at"), "candidate_lines")
     texts = stages.keep(line_texts(keyed, text_col, wanted), "candidate_texts")
     links = bucket_links(texts, near_and_similar, stages, "similar_lines", like_hub=similar)
     groups = connected_components(texts.select("id"), links, stages=stages, name="line_groups")

@@ -41,21 +41,22 @@ def bucket_links(members: DataFrame, alike: Callable[[str, str], Column], stages
                  like_hub: Callable[[str, str], Column] | None = None) -> DataFrame:
     """Links ``src, dst`` that connect exactly what all alike pairs of a bucket would.
 
-    ``members`` has ``key``, ``id`` and the columns that ``alike(left, right)``
-    compares; it is given the names of two structs with those columns. Each
-    bucket first compares its members with its smallest one, the hub. Two
+    ``members`` has ``key``, ``id``, ``copies`` and the columns that
+    ``alike(left, right)`` compares; it is given the names of two structs with
+    those columns. Each bucket first compares its members with the one that
+    has most copies, the hub: variants are mostly made from a common original. Two
     members linked to the hub are connected already, so pairs are only listed
-    when one of them is not near the hub. A dense group of thousands of
+    when one of them is not near the hub, and of its links to those that are,
+    one is enough. A dense group of thousands of
     variants therefore costs a number of rows in proportion to its size.
 
     ``like_hub`` may hold for more pairs than ``alike``; by default they are
     the same. Members already partitioned by ``key`` are not shuffled again.
     """
     like_hub = like_hub or alike
-    row = F.struct("id", *[c for c in members.columns if c not in ("key", "id")])
+    row = F.struct((-F.col("copies")).alias("rank"), "id", *[c for c in members.columns if c not in ("key", "id", "copies")])
     packed = members.select("key", row.alias("row"))
-    hubs = (packed.groupBy("key").agg(F.min("row").alias("hub"), F.max("row.id").alias("last"))
-            .where(F.col("hub.id") < F.col("last")).drop("last"))
+    hubs = (packed.groupBy("key").agg(F.min("row").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     tagged = stages.keep(packed.join(hubs, "key").withColumn("near", F.coalesce(like_hub("hub", "row"), F.lit(False))),
                          f"{name}_buckets")
     to_hub = (tagged.where(F.col("near") & (F.col("row.id") != F.col("hub.id")))
@@ -65,7 +66,8 @@ def bucket_links(members: DataFrame, alike: Callable[[str, str], Column], stages
     rest = (far.join(others, "key")
             .where((F.col("near") & (F.col("far.id") != F.col("other.id"))) | (F.col("far.id") < F.col("other.id")))
             .where(alike("far", "other"))
-            .select(F.col("far.id").alias("src"), F.col("other.id").alias("dst")))
+            .groupBy("key", F.col("far.id").alias("src"), F.when(~F.col("near"), F.col("other.id")).alias("each"))
+            .agg(F.min("other.id").alias("dst")).select("src", "dst"))
     return to_hub.unionByName(rest).distinct()
 
 

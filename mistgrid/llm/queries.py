@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from mistgrid.llm.decontamination import contained_items
 from mistgrid.llm.embedding_dedup import embedding_links
+from mistgrid.llm.html_text import train_tag_weights, with_main_text
 from mistgrid.llm.language_id import train_language_model, with_language
 from mistgrid.llm.line_dedup import dedup_lines
+from mistgrid.llm.lm_scoring import score_documents
 from mistgrid.llm.packing import pack_documents
+from mistgrid.llm.personal_data import sample_texts, train_segment_model, with_personal_data
 from mistgrid.llm.simhash_dedup import simhash_groups
 from mistgrid.llm.url_filter import Rule, judge_urls
 
@@ -66,11 +69,29 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_links(table(spark, folder, "embeddings"))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data or secrets."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return with_personal_data(docs, train_segment_model(sample_texts(docs))).drop("text")
+
+
 def judged_urls(pages: DataFrame, listed: DataFrame) -> DataFrame:
     """Allow or block every page by host rules and the list of canonical URLs in ``listed``."""
     return judge_urls(pages.select("page_id", "url"), URL_RULES, listed).drop("url")
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    pages = table(spark, folder, "pages")
+    texts = with_main_text(pages.select("page_id", "url", "html"), train_tag_weights(pages)).drop("html")
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def corpus_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under an n-gram model of the whole corpus."""
+    return score_documents(table(spark, folder, "documents"))
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that stand elsewhere already, exactly or nearly."""
     return dedup_lines(table(spark, folder, "documents").select("doc_id", "text"))

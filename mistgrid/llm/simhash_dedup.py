@@ -98,8 +98,9 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark: SparkSession = docs.sparkSession
     stages = stages or Stages(spark)
     prints = stages.keep(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    distinct = stages.keep(prints.groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct_fingerprints")
-    nodes = distinct.where(F.col("id").isNotNull()).select("id", "fingerprint", *pivot_table(F.col("fingerprint")))
+    distinct = stages.keep(prints.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")),
+                           "distinct_fingerprints")
+    nodes = distinct.where(F.col("id").isNotNull()).select("id", "copies", "fingerprint", *pivot_table(F.col("fingerprint")))
     members = nodes.select(F.explode(block_keys(F.col("fingerprint"), max_distance, blocks)).alias("key"), *nodes.columns).repartition("key")
 
     def alike(left: str, right: str) -> Column:
