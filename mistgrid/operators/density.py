@@ -123,18 +123,15 @@ def degrees(points: DataFrame, near: DataFrame, keys: list[str]) -> DataFrame:
     """Neighbour counts (self included) without listing mass-threshold pairs.
 
     ``points``: keys, point_id, mass, eps; ``near``: cell-sharing pairs within
-    eps (unordered) with mass_a, mass_b, eps. When no point is light enough
-    to have a neighbour by mass alone, the range count is skipped.
+    eps (unordered) with mass_a, mass_b, eps. Only points light enough to have
+    a neighbour by mass alone take part in the range count.
     """
     lightest = points.groupBy(*keys).agg(F.min("mass").alias("_gmin"))
     probes = (points.join(lightest, keys).where(F.col("mass") <= F.col("eps") - F.col("_gmin"))
               .select(*keys, "point_id", (F.col("eps") - F.col("mass")).alias("t")))
     hist = points.groupBy(*keys, F.col("mass").alias("value")).agg(F.count("*").alias("n"))
-    if probes.isEmpty():
-        counted = probes.select(*keys, "point_id", F.lit(0).cast("long").alias("_rc"))
-    else:
-        counted = (probes.join(range_count(hist, probes, keys), [*keys, "t"])
-                   .select(*keys, "point_id", F.col("count").alias("_rc")))
+    counted = (probes.join(range_count(hist, probes, keys), [*keys, "t"])
+               .select(*keys, "point_id", F.col("count").alias("_rc")))
     beyond = (mirrored(near, keys, ("eps",))
               .where(F.col("mass_a") + F.col("mass_b") > F.col("eps"))
               .groupBy(*keys, "point_id").agg(F.count("*").alias("_ex")))

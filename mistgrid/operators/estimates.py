@@ -133,7 +133,7 @@ def _sq_dist(a: F.Column, b: F.Column) -> F.Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def kmeans_positions(cells: DataFrame, k: int = 4, max_rounds: int = 20, seed: int = 5,
+def kmeans_positions(cells: DataFrame, k: int = 4, max_rounds: int = 500, seed: int = 5,
                      stages: Stages | None = None) -> DataFrame:
     """Lloyd's k-means per space on expected positions, a baseline for density clustering.
 
@@ -141,7 +141,7 @@ def kmeans_positions(cells: DataFrame, k: int = 4, max_rounds: int = 20, seed: i
     point_id) in each space. Each round joins points to their space's ``k``
     centres (a fixed fan-out of ``k``), keeps the nearest with ``min_by``
     and averages members per centre; rounds are staged and stop when no
-    point changes group. Returns space_id, point_id, group_id, distance.
+    point changes group. Raises if that takes more than ``max_rounds``. Returns space_id, point_id, group_id, distance.
     """
     spark = cells.sparkSession
     stages = stages or Stages(spark)
@@ -169,4 +169,6 @@ def kmeans_positions(cells: DataFrame, k: int = 4, max_rounds: int = 20, seed: i
                       .alias("centre")))
         kept = centres.join(means.select("space_id", "group_id"), ["space_id", "group_id"], "left_anti")
         centres = stages.keep(means.unionByName(kept), f"kmeans_c{rnd}")
+    else:
+        raise RuntimeError(f"k-means did not converge in {max_rounds} rounds")
     return assigned

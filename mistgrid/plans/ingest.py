@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mistgrid.plans.common import CURRENT_CELLS_CTE, current
-from mistgrid.session import Stages, fresh_work_dir, path_exists
+from mistgrid.session import Stages, fresh_work_dir, publish, subfolders
 from mistgrid.sources import cell_rows as rows
 from mistgrid.tables import load
 
+VERSION = "version-"
 CURRENT_COLUMNS = ["space_id", "point_id", "cell", "prob", "row_id"]
 
 
@@ -27,36 +29,52 @@ def redelivered_points(spark: SparkSession, base: str) -> DataFrame:
     return rows.redelivered_points(load(spark, base, "cell_rows"), load(spark, base, "spaces"))
 
 
+def current_state(spark: SparkSession, target: str) -> DataFrame | None:
+    """The latest complete version of the cell table in ``target``; None if it was never written.
+
+    A Parquet table that lies directly in the folder counts as its first version.
+    """
+    versions = subfolders(spark, target, VERSION)
+    if versions:
+        return spark.read.parquet(f"{target}/{versions[-1]}")
+    return spark.read.parquet(target) if subfolders(spark, target, "part-") else None
+
+
+def delivery_name(cell_rows: DataFrame) -> str:
+    """A name that the same delivered rows always get."""
+    row = cell_rows.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("row_id", "ingested_at", "prob")).alias("h")).first()
+    return f"delivery={row.n}-{(row.h or 0) % (1 << 64):016x}"
+
+
 def ingest_cell_rows(spark: SparkSession, cell_rows: DataFrame, spaces: DataFrame, target: str,
                      quarantine: str) -> DataFrame:
     """Validates a delivery, quarantines bad rows and upserts the rest into ``target``.
 
-    ``target`` is a Parquet folder with the current cell table plus the
-    ``ingested_at`` of each kept row (it need not exist yet). Old state and
-    new rows are merged by the delivery rule (latest ``ingested_at``, then
-    larger ``row_id``), which is a maximum, so rerunning the same delivery
-    leaves the table unchanged. The merged table is staged before it
-    replaces the folder it was read from. Rejected rows go to
-    ``quarantine`` with their reason. Returns per-space counts.
+    Old state and new rows are merged by the delivery rule (latest
+    ``ingested_at``, then larger ``row_id``), which is a maximum, so running
+    a delivery again leaves the table's content unchanged. The merged table
+    becomes a new version folder in one rename: a run that stops halfway
+    leaves the version before it in force. Read it with
+    :func:`current_state`; older versions stay until their owner removes them.
+
+    Rejected rows go to ``quarantine`` with their reason, in a folder for
+    each delivery. Returns per-space counts of the delivery.
     """
-    stages = Stages(spark, fresh_work_dir(spark, "ingest"))
-    rows.cell_row_rejects(cell_rows, spaces).write.mode("overwrite").parquet(quarantine)
-    fresh = rows.current_cells(cell_rows, spaces, keep_time=True)
-    if path_exists(spark, f"{target}/_SUCCESS"):
-        old = spark.read.parquet(target).select(*fresh.columns)
-        merged = rows.latest_per_cell(fresh.unionByName(old), keep_time=True)
-    else:
-        merged = fresh
-    merged = stages.keep(merged, "merged")
-    merged.write.mode("overwrite").parquet(target)
+    publish(rows.cell_row_rejects(cell_rows, spaces), f"{quarantine}/{delivery_name(cell_rows)}")
+    fresh = Stages(spark, fresh_work_dir(spark, "ingest")).keep(rows.current_cells(cell_rows, spaces, keep_time=True), "fresh")
+    old = current_state(spark, target)
+    merged = fresh if old is None else rows.latest_per_cell(fresh.unionByName(old.select(*fresh.columns)), keep_time=True)
+    versions = subfolders(spark, target, VERSION)
+    number = int(versions[-1].removeprefix(VERSION)) + 1 if versions else 1
+    publish(merged, f"{target}/{VERSION}{number:010d}")
     return rows.ingest_counts(cell_rows, spaces, fresh)
 
 
-def ingest_cell_rows_job(spark: SparkSession, base: str) -> DataFrame:
-    """Ingests the folder's delivery into a new target table and reports counts per space."""
+def ingest_cell_rows_job(spark: SparkSession, base: str, target: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Ingests the folder's delivery into ``target`` (a new table by default) and reports counts per space."""
     work = fresh_work_dir(spark, "ingest-target")
     return ingest_cell_rows(spark, load(spark, base, "cell_rows"), load(spark, base, "spaces"),
-                            f"{work}/current", f"{work}/quarantine")
+                            target or f"{work}/current", quarantine or f"{work}/quarantine")
 
 
 # Reference SQL (DuckDB) for the jobs above, used by the tests.

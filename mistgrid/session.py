@@ -36,7 +36,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -76,6 +76,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def publish(df: DataFrame, path: str) -> None:
+    """Writes ``df`` as Parquet so that ``path`` appears complete or not at all.
+
+    The table is written beside its place and renamed when it is finished. A
+    folder that exists is left as it is.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        return
+    parent, _, name = path.rstrip("/").rpartition("/")
+    unfinished = f"{parent}/_unfinished-{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(unfinished)
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(unfinished), jvm.org.apache.hadoop.fs.Path(path)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(source, target) and not fs.exists(target):
+        raise OSError(f"could not move {unfinished} to {path}")
+
+
+def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders in ``path`` that begin with ``prefix``, sorted."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.getPath().getName().startswith(prefix))
+
+
 class Stages:
     """Materialises intermediate results as Parquet to cut lineage.
 

@@ -1,10 +1,7 @@
-"""A small, slow, sequential model of the clustering, used as a test oracle.
+"""A small, slow model of the clustering, used as a test oracle.
 
-It follows the project's own procedure literally: all-pairs distances in
-exact decimals, then a scan of the points in id order that expands one
-cluster at a time. With ``disband`` an undersized cluster is dissolved as
-soon as it is complete: its points are unmarked as clustered but stay
-visited, so later clusters can still claim its border points.
+All-pairs distances in exact decimals, components of core points by
+union-find, and the survival rule over components in ascending id.
 """
 
 from __future__ import annotations
@@ -35,35 +32,40 @@ def neighbours(points: dict, eps: Decimal, metric: str = "support") -> dict:
     return {i: sorted(v) for i, v in out.items()}
 
 
-def scan(points: dict, eps, min_pts: int, metric: str = "support", disband: bool = False) -> dict:
-    """{point_id: cluster_id} by the sequential scan; noise is absent."""
-    eps = Decimal(str(eps))
-    nb = neighbours(points, eps, metric)
-    visited, label = set(), {}
-    for p in sorted(points):
-        if p in visited:
-            continue
-        visited.add(p)
-        if len(nb[p]) < min_pts:
-            continue
-        members = [p]
-        label[p] = p
-        seeds = list(nb[p])
-        k = 0
-        while k < len(seeds):
-            q = seeds[k]
-            k += 1
-            if q not in visited:
-                visited.add(q)
-                if len(nb[q]) >= min_pts:
-                    seeds.extend(nb[q])
-            if q not in label:
-                label[q] = p
-                members.append(q)
-        if disband and len(members) < min_pts:
-            for q in members:
-                del label[q]
-    return label
+def core_groups(near: dict, min_pts: int) -> dict:
+    """{smallest core id: core ids} of the components that cores form through each other."""
+    cores = {p for p, others in near.items() if len(others) >= min_pts}
+    parent = {p: p for p in cores}
+
+    def root(p):
+        while parent[p] != p:
+            p = parent[p]
+        return p
+
+    for p in cores:
+        for q in cores.intersection(near[p]):
+            low, high = sorted((root(p), root(q)))
+            parent[high] = low
+    groups = defaultdict(set)
+    for p in cores:
+        groups[root(p)].add(p)
+    return groups
+
+
+def clusters(points: dict, eps, min_pts: int, metric: str = "support", disband: bool = False) -> dict:
+    """{point_id: cluster_id}; noise is absent.
+
+    Components take their turn by ascending id. One takes all points its
+    cores reach that no earlier one holds. With ``disband`` it survives only
+    with at least ``min_pts`` points, and leaves them to later ones otherwise.
+    """
+    near = neighbours(points, Decimal(str(eps)), metric)
+    held = {}
+    for name, cores in sorted(core_groups(near, min_pts).items()):
+        free = {q for p in cores for q in near[p]} - held.keys()
+        if not disband or len(free) >= min_pts:
+            held |= dict.fromkeys(free, name)
+    return held
 
 
 def degrees(points: dict, eps, metric: str = "support") -> dict:
@@ -79,11 +81,11 @@ def group_points(rows) -> dict:
     return spaces
 
 
-def slab_scan(pts: dict, eps, min_pts: int, metric: str, axis: int, splits: list, cell_size: int):
+def slab_clusters(pts: dict, eps, min_pts: int, metric: str, axis: int, splits: list, cell_size: int):
     """The parallel clustering: ``([(slab, local_id, point)], {point: cluster_id})``.
 
     Slabs by the expected position on ``axis``, points just above each split
-    copied into the slab below, a plain scan per slab, local clusters sharing
+    copied into the slab below, a plain clustering per slab, local clusters sharing
     a point united, groups under ``min_pts`` distinct points dropped.
     """
     slabs = defaultdict(set)
@@ -108,7 +110,7 @@ def slab_scan(pts: dict, eps, min_pts: int, metric: str, axis: int, splits: list
     members = defaultdict(set)
     local_rows = []
     for slab, ids in slabs.items():
-        for p, local in scan({p: pts[p] for p in ids}, eps, min_pts, metric).items():
+        for p, local in clusters({p: pts[p] for p in ids}, eps, min_pts, metric).items():
             node = (slab, local)
             local_rows.append((slab, local, p))
             parent.setdefault(node, node)

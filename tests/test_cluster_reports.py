@@ -27,8 +27,8 @@ def case(request, spark, data_dir):
     for space_id, pts in sm.group_points(rows).items():
         space_of.update({p: space_id for p in pts})
         nb.update(sm.neighbours(pts, sm.Decimal(EPS)))
-        plain.update(sm.scan(pts, EPS, MIN_PTS))
-        disband.update(sm.scan(pts, EPS, MIN_PTS, disband=True))
+        plain.update(sm.clusters(pts, EPS, MIN_PTS))
+        disband.update(sm.clusters(pts, EPS, MIN_PTS, disband=True))
     core = {p for p, v in nb.items() if len(v) >= MIN_PTS}
     return base, space_of, nb, core, plain, disband
 
@@ -109,7 +109,7 @@ def slab_case(spark, data_dir):
         space = spaces[space_id]
         if space.source != "table":
             continue
-        rows_local, labels = sm.slab_scan(pts, EPS, MIN_PTS, "support", 0, [space.axis_length // 2],
+        rows_local, labels = sm.slab_clusters(pts, EPS, MIN_PTS, "support", 0, [space.axis_length // 2],
                                           space.cell_size)
         local |= {(space_id, slab, lid, p) for slab, lid, p in rows_local}
         merged |= {(space_id, c, p) for p, c in labels.items()}
@@ -195,7 +195,7 @@ def test_assign_late_points(spark, data_dir):
     expected = set()
     for space_id, pts in sm.group_points(rows).items():
         on_time = {p: c for p, c in pts.items() if p not in late}
-        labels = sm.scan(on_time, EPS, MIN_PTS, disband=True)
+        labels = sm.clusters(on_time, EPS, MIN_PTS, disband=True)
         cores = {p for p, d in sm.degrees(on_time, EPS).items() if d >= MIN_PTS}
         nb_all = sm.neighbours(pts, sm.Decimal(EPS))
         for p in pts:

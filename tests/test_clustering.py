@@ -38,7 +38,7 @@ def test_contested_border_points(spark):
 def test_contested_matches_model(spark):
     pts = contested_points()
     got = {r.point_id: r.cluster_id for r in density.disband_members(model(spark, pts, "1.80", 4)).collect()}
-    assert got == sm.scan(as_model_input(pts), "1.80", 4, disband=True)
+    assert got == sm.clusters(as_model_input(pts), "1.80", 4, disband=True)
 
 
 def test_split_loses_an_edge(spark):
@@ -104,8 +104,8 @@ def test_matches_sequential_model(spark, data_dir, folder, eps, min_pts, metric)
     rows = [(r.space_id, r.point_id, tuple((i.lo, i.hi) for i in r.cell), r.prob) for r in cells.collect()]
     expected_disband, expected_plain, expected_degree = {}, {}, {}
     for pts in sm.group_points(rows).values():
-        expected_disband.update(sm.scan(pts, eps, min_pts, metric, disband=True))
-        expected_plain.update(sm.scan(pts, eps, min_pts, metric))
+        expected_disband.update(sm.clusters(pts, eps, min_pts, metric, disband=True))
+        expected_plain.update(sm.clusters(pts, eps, min_pts, metric))
         expected_degree.update(sm.degrees(pts, eps, metric))
     m = linear.model_for(cells, eps, min_pts, metric, stages=Stages(spark))
     assert {r.point_id: r.degree for r in m.points.collect()} == expected_degree
@@ -128,7 +128,7 @@ def test_eps_sweep_matches_sequential_model(spark, data_dir):
     expected = set()
     for space_id, pts in sm.group_points(rows).items():
         for eps in linear.SWEEP_EPS:
-            members = sm.scan(pts, eps, linear.MIN_PTS, disband=True)
+            members = sm.clusters(pts, eps, linear.MIN_PTS, disband=True)
             cores = sum(1 for d in sm.degrees(pts, eps).values() if d >= linear.MIN_PTS)
             expected.add((space_id, Decimal(eps), len(set(members.values())), len(members), cores))
     got = {(r.space_id, r.eps, r.n_clusters, r.n_clustered, r.n_core)
