@@ -79,9 +79,12 @@ def layer_gradients(codes: np.ndarray, recur: np.ndarray, trace: list, upstream:
     return table_grad.astype(np.float32), recur_grad
 
 
-def train_network(codes: np.ndarray, labels: np.ndarray, n_labels: int, epochs: int = 6, batch: int = 256,
+def train_network(codes: np.ndarray, labels: np.ndarray, n_labels: int, updates: int = 200, batch: int = 256,
                   rate: float = 0.01, seed: int = 7) -> dict[str, np.ndarray]:
-    """Weights fitted to windows ``codes`` (window, WINDOW; 0 pads) with one label each, by Adam."""
+    """Weights fitted to windows ``codes`` (window, WINDOW; 0 pads) with one label each.
+
+    Adam makes at least ``updates`` steps, in whole passes over the windows.
+    """
     rng = np.random.default_rng(seed)
     weights = {"out": rng.normal(0, 0.3, (2 * HIDDEN, n_labels)), "bias": np.zeros(n_labels)}
     for way in ("on", "back"):
@@ -89,7 +92,7 @@ def train_network(codes: np.ndarray, labels: np.ndarray, n_labels: int, epochs:
     weights = {k: v.astype(np.float32) for k, v in weights.items()}
     mean, square = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
     step = 0
-    for _ in range(epochs):
+    while step < updates and len(codes):
         order = rng.permutation(len(codes))
         for at in range(0, len(order), batch):
             rows = order[at:at + batch]

@@ -8,6 +8,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mistgrid.operators.graph import connected_components
 from mistgrid.session import Stages
 
 
@@ -44,11 +45,10 @@ def bucket_links(members: DataFrame, alike: Callable[[str, str], Column], stages
     ``members`` has ``key``, ``id``, ``copies`` and the columns that
     ``alike(left, right)`` compares; it is given the names of two structs with
     those columns. Each bucket first compares its members with the one that
-    has most copies, the hub: variants are mostly made from a common original. Two
-    members linked to the hub are connected already, so pairs are only listed
-    when one of them is not near the hub, and of its links to those that are,
-    one is enough. A dense group of thousands of
-    variants therefore costs a number of rows in proportion to its size.
+    has most copies, the hub: variants are mostly made from a common original.
+    The groups that these links form, over all buckets, are connected already,
+    so only pairs from different groups are compared further. A dense group
+    of thousands of variants thus never lists its pairs.
 
     ``like_hub`` may hold for more pairs than ``alike``; by default they are
     the same. Members already partitioned by ``key`` are not shuffled again.
@@ -59,15 +59,16 @@ def bucket_links(members: DataFrame, alike: Callable[[str, str], Column], stages
     hubs = (packed.groupBy("key").agg(F.min("row").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     tagged = stages.keep(packed.join(hubs, "key").withColumn("near", F.coalesce(like_hub("hub", "row"), F.lit(False))),
                          f"{name}_buckets")
-    to_hub = (tagged.where(F.col("near") & (F.col("row.id") != F.col("hub.id")))
-              .select(F.col("row.id").alias("src"), F.col("hub.id").alias("dst")))
-    far = tagged.where(~F.col("near")).select("key", F.col("row").alias("far"))
-    others = tagged.select("key", F.col("row").alias("other"), "near")
-    rest = (far.join(others, "key")
-            .where((F.col("near") & (F.col("far.id") != F.col("other.id"))) | (F.col("far.id") < F.col("other.id")))
-            .where(alike("far", "other"))
-            .groupBy("key", F.col("far.id").alias("src"), F.when(~F.col("near"), F.col("other.id")).alias("each"))
-            .agg(F.min("other.id").alias("dst")).select("src", "dst"))
+    to_hub = stages.keep(tagged.where(F.col("near") & (F.col("row.id") != F.col("hub.id")))
+                         .select(F.col("row.id").alias("src"), F.col("hub.id").alias("dst")).distinct(), f"{name}_hub_links")
+    joined = connected_components(tagged.select(F.col("row.id").alias("id")), to_hub, stages=stages, name=f"{name}_hubs")
+    grouped = stages.keep(tagged.select("key", "row", F.col("row.id").alias("id")).join(joined, "id")
+                          .select("key", "row", "component"), f"{name}_grouped")
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
+    left = grouped.join(mixed, "key").select("key", F.col("row").alias("left"), F.col("component").alias("group"))
+    right = grouped.select("key", F.col("row").alias("right"), F.col("component").alias("other_group"))
+    rest = (left.join(right, "key").where((F.col("group") < F.col("other_group")) & alike("left", "right"))
+            .select(F.col("left.id").alias("src"), F.col("right.id").alias("dst")))
     return to_hub.unionByName(rest).distinct()
 
 

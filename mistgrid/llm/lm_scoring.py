@@ -22,17 +22,17 @@ BACKOFF = 0.4
 
 
 def document_ngrams(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``_id, _text, gram, n``: how often each word and word pair occurs in each document.
+    """``_doc, gram``: one row for each word and each word pair of each document.
 
     A gram is a 64-bit number: a word's 32-bit hash in the lower half, and
     for a pair the first word's in the upper half; a single word has zero there.
     """
-    words = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_text"), F.split(normal_text(F.col(text_col)), " ").alias("words"))
-    each = words.select("_id", "_text", "words", F.posexplode("words").alias("i", "word")).where("word != ''")
+    words = docs.select(F.xxhash64(id_col, text_col).alias("_doc"), F.split(normal_text(F.col(text_col)), " ").alias("words"))
+    each = words.select("_doc", "words", F.posexplode("words").alias("i", "word")).where("word != ''")
     low = F.hash("word").cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
     before = F.when(F.col("i") > 0, F.shiftleft(F.hash(F.get("words", F.col("i") - 1)).cast("long"), 32))
-    grams = each.select("_id", "_text", low.alias("low"), before.alias("before"))
-    return (grams.select("_id", "_text", F.explode(F.array("low", F.col("before").bitwiseOR(F.col("low")))).alias("gram"))
+    grams = each.select("_doc", low.alias("low"), before.alias("before"))
+    return (grams.select("_doc", F.explode(F.array("low", F.col("before").bitwiseOR(F.col("low")))).alias("gram"))
             .where("gram is not null"))
 
 
@@ -65,12 +65,11 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         (F.shiftrightunsigned("gram", 32) == 0) | (F.col("n") >= least_count)), "gram_counts")
     weights = stages.keep(gram_weights(counts, least_count), "gram_weights")
     single = (F.shiftrightunsigned("gram", 32) == 0).cast("long")
-    copies = docs.groupBy(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_text")).agg(F.count(F.lit(1)).alias("copies"))
-    scores = (grams.join(weights, "gram").groupBy("_id", "_text")
+    copies = docs.groupBy(F.xxhash64(id_col, text_col).alias("_doc")).agg(F.min(id_col).alias("_id"), F.count(F.lit(1)).alias("copies"))
+    scores = (grams.join(weights, "gram").groupBy("_doc")
               .agg(F.sum(single).alias("n_words"), F.sum("weight").alias("log10_score")))
-    same = [copies[c].eqNullSafe(scores[c]) for c in ("_id", "_text")]
-    every = copies.join(scores, same[0] & same[1], "left").select(
-        copies["_id"].alias(id_col), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"), "copies",
+    every = copies.join(scores, "_doc", "left").select(
+        F.col("_id").alias(id_col), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"), "copies",
         F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("log10_score", F.lit(0.0)).alias("log10_score"))
     each = every.withColumns({"n_words": (F.col("n_words") / F.col("copies")).cast("long"), "log10_score": F.col("log10_score") / F.col("copies")})
     return each.select(id_col, "n_words", "log10_score", F.when(F.col("n_words") > 0, F.col("log10_score") / F.col("n_words")).alias("mean_log10"))
