@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -104,6 +106,22 @@ def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.getPath().getName().startswith(prefix))
 
 
+@contextmanager
+def shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Queries that finish inside the block delete their shuffle files at once.
+
+    Spark otherwise keeps them until the driver happens to collect garbage,
+    so a job of many written stages would hold the shuffles of all of them.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 class Stages:
     """Materialises intermediate results as Parquet to cut lineage.
 
@@ -129,7 +147,8 @@ class Stages:
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         path = self.path(name)
         if not self.done(name):
-            df.write.mode("overwrite").parquet(path)
+            with shuffle_files_freed(self.spark):
+                df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     def load(self, name: str) -> DataFrame:
