@@ -7,11 +7,13 @@ back to ``BACKOFF * count(b) / total``.
 The sum over a document splits into two parts: the fallback score of every
 word, and for each bigram in the table the difference to its own score. Both
 parts are weights by n-gram, so one table of weights, partitioned by hash, is
-joined once to the n-grams of the documents and summed per document.
+joined to the n-grams of the documents and summed per document.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +23,21 @@ from mistgrid.session import Stages
 BACKOFF = 0.4
 
 
-def document_ngrams(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def word_hashes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``_doc, words``: the 32-bit hashes of the words of every document that has any."""
+    normal = docs.select(F.xxhash64(id_col, text_col).alias("_doc"), normal_text(F.col(text_col)).alias("text"))
+    return normal.where("text != ''").select("_doc", F.transform(F.split("text", " "), lambda word: F.hash(word)).alias("words"))
+
+
+def document_ngrams(words: DataFrame) -> DataFrame:
     """``_doc, gram``: one row for each word and each word pair of each document.
 
     A gram is a 64-bit number: a word's 32-bit hash in the lower half, and
     for a pair the first word's in the upper half; a single word has zero there.
     """
-    words = docs.select(F.xxhash64(id_col, text_col).alias("_doc"), F.split(normal_text(F.col(text_col)), " ").alias("words"))
-    each = words.select("_doc", "words", F.posexplode("words").alias("i", "word")).where("word != ''")
-    low = F.hash("word").cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
-    before = F.when(F.col("i") > 0, F.shiftleft(F.hash(F.get("words", F.col("i") - 1)).cast("long"), 32))
+    each = words.select("_doc", "words", F.posexplode("words").alias("i", "word"))
+    low = F.col("word").cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
+    before = F.when(F.col("i") > 0, F.shiftleft(F.get("words", F.col("i") - 1).cast("long"), 32))
     grams = each.select("_doc", low.alias("low"), before.alias("before"))
     return (grams.select("_doc", F.explode(F.array("low", F.col("before").bitwiseOR(F.col("low")))).alias("gram"))
             .where("gram is not null"))
@@ -50,7 +57,7 @@ def gram_weights(counts: DataFrame, least_count: int) -> DataFrame:
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_count: int = 2,
-                    stages: Stages | None = None) -> DataFrame:
+                    passes: int = 4, stages: Stages | None = None) -> DataFrame:
     """One row per document: ``id_col, n_words, log10_score, mean_log10``.
 
     ``log10_score`` is the sum over its words, ``mean_log10`` their mean: the
@@ -58,16 +65,27 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     than ``least_count`` times are not in the model. A null, empty or
     wordless text has no words, sum 0 and a null mean. Rows that repeat are
     all returned, with equal scores; other columns are ignored.
+
+    The n-grams of the documents meet the weights in ``passes`` passes, each
+    over its own share of the hashes. Only one pass's shuffle is on disk at a
+    time; the result does not depend on their number.
     """
     stages = stages or Stages(docs.sparkSession)
-    grams = document_ngrams(docs, id_col, text_col)
+    grams = document_ngrams(stages.keep(word_hashes(docs, id_col, text_col), "word_hashes"))
     counts = stages.keep(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(
         (F.shiftrightunsigned("gram", 32) == 0) | (F.col("n") >= least_count)), "gram_counts")
     weights = stages.keep(gram_weights(counts, least_count), "gram_weights")
     single = (F.shiftrightunsigned("gram", 32) == 0).cast("long")
     copies = docs.groupBy(F.xxhash64(id_col, text_col).alias("_doc")).agg(F.min(id_col).alias("_id"), F.count(F.lit(1)).alias("copies"))
-    scores = (grams.join(weights, "gram").groupBy("_doc")
-              .agg(F.sum(single).alias("n_words"), F.sum("weight").alias("log10_score")))
+
+    def partial_scores(share: int) -> DataFrame:
+        in_share = F.pmod(F.xxhash64("gram"), F.lit(passes)) == share
+        return (grams.where(in_share).join(weights.where(in_share), "gram").groupBy("_doc")
+                .agg(F.sum(single).alias("n_words"), F.sum("weight").alias("log10_score")))
+
+    parts = [stages.keep(partial_scores(share), f"scores_{share}") for share in range(passes)]
+    scores = reduce(DataFrame.unionByName, parts).groupBy("_doc").agg(
+        F.sum("n_words").alias("n_words"), F.sum("log10_score").alias("log10_score"))
     every = copies.join(scores, "_doc", "left").select(
         F.col("_id").alias(id_col), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"), "copies",
         F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("log10_score", F.lit(0.0)).alias("log10_score"))
