@@ -192,11 +192,9 @@ class DensityModel:
     stages: Stages
 
 
-def build_model(points: DataFrame, pairs: DataFrame, keys: list[str], stages: Stages | None = None,
-                name: str = "density") -> DensityModel:
-    """Cores, core components and candidate lists for each group."""
-    spark = points.sparkSession
-    stages = stages or Stages(spark)
+def connect_cores(points: DataFrame, pairs: DataFrame, keys: list[str], stages: Stages,
+                  name: str = "density") -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Neighbour pairs that share a cell, points with degrees, the lightest core per group, core components."""
     near = pairs.where(F.col("distance") <= F.col("eps")).select(
         *keys, "point_id", "neighbor_id", "mass_a", "mass_b", "eps")
     near = stages.keep(near, f"{name}_near")
@@ -216,6 +214,15 @@ def build_model(points: DataFrame, pairs: DataFrame, keys: list[str], stages: St
                                  tuple(keys), stages=stages, name=f"{name}_cc")
     comps = stages.keep(comps.select(*keys, F.col("id").alias("point_id"), F.col("component").alias("component_id")),
                         f"{name}_components")
+    return near, pts, lightest, comps
+
+
+def build_model(points: DataFrame, pairs: DataFrame, keys: list[str], stages: Stages | None = None,
+                name: str = "density") -> DensityModel:
+    """Cores, core components and candidate lists for each group."""
+    stages = stages or Stages(points.sparkSession)
+    near, pts, lightest, comps = connect_cores(points, pairs, keys, stages, name)
+    cores = pts.where("is_core").select(*keys, "point_id", "mass", "eps")
     comp_of = comps.withColumnRenamed("point_id", "neighbor_id")
     via_cells = (mirrored(near, keys).join(comp_of, [*keys, "neighbor_id"])
                  .select(*keys, "point_id", "component_id"))

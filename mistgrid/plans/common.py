@@ -92,7 +92,7 @@ near AS (
     ON a.space_id = b.space_id AND a.point_id < b.point_id AND a.mass + b.mass <= 0.80
   WHERE NOT EXISTS (SELECT 1 FROM shared s WHERE s.point_id = a.point_id AND s.neighbor_id = b.point_id)
 ),
-edges AS (
+edges AS MATERIALIZED (
   SELECT space_id, point_id, neighbor_id, distance FROM near
   UNION ALL SELECT space_id, neighbor_id, point_id, distance FROM near
   UNION ALL SELECT space_id, point_id, point_id, 0 FROM mass

@@ -22,21 +22,28 @@ from mistgrid.session import Stages
 KEYS = ["space_id"]
 
 
-def model_for(cell_table: DataFrame, eps=EPS, min_pts: int = MIN_PTS, metric: str = METRIC,
-              stages: Stages | None = None, name: str = "linear") -> density.DensityModel:
-    """The density model of a cell table, one group per space.
+def settled_inputs(cell_table: DataFrame, eps, min_pts: int, metric: str, stages: Stages,
+                   name: str = "linear") -> tuple[DataFrame, DataFrame]:
+    """Points and cell-sharing pairs of a cell table under one setting.
 
     The cell table is staged first, with masses: the cell join, the masses
     and the degrees all read it, and it should be computed once.
     """
-    stages = stages or Stages(cell_table.sparkSession)
     staged = staged_with_mass(massed(cell_table), stages, f"{name}_cells")
-    points, pairs = density.graph_inputs(staged, density.fixed_settings(eps, min_pts, metric))
+    return density.graph_inputs(staged, density.fixed_settings(eps, min_pts, metric))
+
+
+def model_for(cell_table: DataFrame, eps=EPS, min_pts: int = MIN_PTS, metric: str = METRIC,
+              stages: Stages | None = None, name: str = "linear") -> density.DensityModel:
+    """The density model of a cell table, one group per space."""
+    stages = stages or Stages(cell_table.sparkSession)
+    points, pairs = settled_inputs(cell_table, eps, min_pts, metric, stages, name)
     return density.build_model(points, pairs, KEYS, stages=stages, name=name)
 
 
-def linear_model(spark: SparkSession, base: str, work_dir: str | None = None) -> density.DensityModel:
-    return model_for(cells(spark, base), stages=Stages(spark, work_dir))
+def linear_model(spark: SparkSession, base: str, work_dir: str | None = None, eps=EPS, min_pts: int = MIN_PTS,
+                 metric: str = METRIC) -> density.DensityModel:
+    return model_for(cells(spark, base), eps, min_pts, metric, stages=Stages(spark, work_dir))
 
 
 def core_points(spark: SparkSession, base: str) -> DataFrame:
@@ -47,19 +54,32 @@ def core_points(spark: SparkSession, base: str) -> DataFrame:
             .select("space_id", "point_id", "degree", (F.col("degree") >= F.col("min_pts")).alias("is_core")))
 
 
-def core_components(spark: SparkSession, base: str) -> DataFrame:
+def core_components(spark: SparkSession, base: str, eps=EPS, min_pts: int = MIN_PTS, metric: str = METRIC) -> DataFrame:
     """Core points grouped by connectivity through core-to-core edges."""
-    return linear_model(spark, base).components.select("space_id", "point_id", "component_id")
+    stages = Stages(spark)
+    points, pairs = settled_inputs(cells(spark, base), eps, min_pts, metric, stages)
+    *_, components = density.connect_cores(points, pairs, KEYS, stages)
+    return components.select("space_id", "point_id", "component_id")
+
+
+def threshold_graph_components(spark: SparkSession, base: str) -> DataFrame:
+    """Core components at eps 1.80, where two light points are neighbours without a common cell.
+
+    Such pairs can be a large share of all pairs; they are counted and
+    connected through the lightest core of each space, never listed.
+    """
+    return core_components(spark, base, eps="1.80")
 
 
-def dbscan(spark: SparkSession, base: str) -> DataFrame:
+def dbscan(spark: SparkSession, base: str, eps=EPS, min_pts: int = MIN_PTS, metric: str = METRIC) -> DataFrame:
     """Plain density clustering: each point joins the first-found cluster reaching it."""
-    return density.plain_members(linear_model(spark, base))
+    return density.plain_members(linear_model(spark, base, None, eps, min_pts, metric))
 
 
-def dbscan_disband(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
-    """The linear clustering; with ``work_dir`` a stopped run resumes from its last stage."""
-    return density.disband_members(linear_model(spark, base, work_dir))
+def dbscan_disband(spark: SparkSession, base: str, work_dir: str | None = None, eps=EPS, min_pts: int = MIN_PTS,
+                   metric: str = METRIC) -> DataFrame:
+    """The linear clustering; with ``work_dir`` a stopped run of the same settings resumes from its last stage."""
+    return density.disband_members(linear_model(spark, base, work_dir, eps, min_pts, metric))
 
 
 def drop_small_clusters(spark: SparkSession, base: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mistgrid.operators import density, slabs
+from mistgrid.operators.points import expected_position
 from mistgrid.plans.common import (CURRENT_CELLS_CTE, EPS, METRIC, MIN_PTS, NEIGHBOR_EDGES_CTE, cells,
                                    staged_with_mass)
 from mistgrid.plans.linear import model_for
@@ -93,6 +94,14 @@ def split_lost_edges(spark: SparkSession, base: str) -> DataFrame:
         .select("space_id", "point_id", "neighbor_id", "distance")
 
 
+def split_plan(spark: SparkSession, base: str) -> DataFrame:
+    """For each possible split on axis 0, the balance, the copied points and the neighbour pairs lost."""
+    table = staged_with_mass(table_cells(spark, base))
+    points, pairs = density.graph_inputs(table, density.fixed_settings(EPS, MIN_PTS, METRIC))
+    positions = expected_position(table).where("axis = 0")
+    return slabs.split_plan(positions, density.neighbor_edges(points, pairs, KEYS), cell_sizes(spark, base), KEYS)
+
+
 def compare_linear_parallel(spark: SparkSession, base: str) -> DataFrame:
     """Per table space, pair-counting agreement of the linear and parallel clusterings."""
     table = table_cells(spark, base)
@@ -104,7 +113,7 @@ def compare_linear_parallel(spark: SparkSession, base: str) -> DataFrame:
 # Reference SQL (DuckDB) for the slab jobs, used by the tests: positions on
 # axis 0, the default split at half the axis length, and the overlap copies.
 SLABS_CTE = """,
-pos AS (
+pos AS MATERIALIZED (
   SELECT c.space_id, c.point_id,
          CAST(sum((c.cell[1].lo + c.cell[1].hi) * c.prob) / 2 AS DECIMAL(24,9)) AS position
   FROM cur c JOIN spaces s ON s.space_id = c.space_id WHERE s.source = 'table'
@@ -143,3 +152,23 @@ WHERE e.point_id < e.neighbor_id
   AND NOT EXISTS (SELECT 1 FROM halo h1 JOIN halo h2 ON h1.space_id = h2.space_id AND h1.slab_id = h2.slab_id
                   WHERE h1.point_id = e.point_id AND h2.point_id = e.neighbor_id)
 """
+
+SPLIT_PLAN_SQL = CURRENT_CELLS_CTE + NEIGHBOR_EDGES_CTE + SLABS_CTE + """,
+choices AS (SELECT DISTINCT space_id, CAST(floor(position) AS BIGINT) AS split FROM pos),
+balance AS (
+  SELECT c.space_id, c.split, count(*) FILTER (WHERE p.position < c.split) AS n_below,
+         count(*) FILTER (WHERE p.position >= c.split) AS n_above,
+         count(*) FILTER (WHERE p.position BETWEEN c.split AND c.split + s.cell_size) AS n_copied
+  FROM choices c JOIN pos p ON p.space_id = c.space_id JOIN spaces s ON s.space_id = c.space_id
+  GROUP BY c.space_id, c.split
+),
+lost AS (
+  SELECT c.space_id, c.split, count(*) AS n_lost
+  FROM edges e JOIN pos a ON a.point_id = e.point_id JOIN pos b ON b.point_id = e.neighbor_id
+  JOIN spaces s ON s.space_id = a.space_id
+  JOIN choices c ON c.space_id = a.space_id AND a.position < c.split AND b.position > c.split + s.cell_size
+  GROUP BY c.space_id, c.split
+)
+SELECT b.space_id, b.split, b.n_below, b.n_above, b.n_copied, coalesce(l.n_lost, 0) AS n_lost
+FROM balance b LEFT JOIN lost l ON l.space_id = b.space_id AND l.split = b.split WHERE b.n_below > 0
+"""

@@ -113,6 +113,27 @@ def test_matches_sequential_model(spark, data_dir, folder, eps, min_pts, metric)
     assert {r.point_id: r.cluster_id for r in density.disband_members(m).collect()} == expected_disband
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_components_where_light_points_need_no_common_cell(spark, data_dir, folder):
+    base = f"{data_dir}/{folder}"
+    rows = [(r.space_id, r.point_id, tuple((i.lo, i.hi) for i in r.cell), r.prob) for r in common.cells(spark, base).collect()]
+    expected = {}
+    for pts in sm.group_points(rows).values():
+        for name, cores in sm.core_groups(sm.neighbours(pts, Decimal("1.80")), 6).items():
+            expected |= dict.fromkeys(cores, name)
+    assert {r.point_id: r.component_id for r in linear.threshold_graph_components(spark, base).collect()} == expected
+
+
+def test_clustering_takes_the_callers_settings(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    rows = [(r.space_id, r.point_id, tuple((i.lo, i.hi) for i in r.cell), r.prob) for r in common.cells(spark, base).collect()]
+    expected = {}
+    for pts in sm.group_points(rows).values():
+        expected |= sm.clusters(pts, "1.10", 3, "l1", disband=True)
+    found = linear.dbscan_disband(spark, base, eps="1.10", min_pts=3, metric="l1")
+    assert {r.point_id: r.cluster_id for r in found.collect()} == expected
+
+
 def test_same_result_after_repartition(spark, data_dir):
     cells = common.cells(spark, f"{data_dir}/sf0.001")
     first = {tuple(r) for r in density.disband_members(linear.model_for(cells, stages=Stages(spark))).collect()}
