@@ -25,6 +25,9 @@ listed for clustering:
 Everything is grouped by ``keys`` (``space_id``, or ``run_id, space_id`` for a
 batch of requests, plus ``slab_id`` inside slabs). Per-group settings
 ``eps`` and ``min_pts`` travel as columns, so one plan serves many requests.
+Tables with one row per group (settings, the lightest point or core) are
+bounded by the number of spaces, requests and slabs. They are broadcast, so
+points and pairs are never shuffled on the few group keys alone.
 """
 
 from __future__ import annotations
@@ -67,7 +70,7 @@ def attach_settings(df: DataFrame, settings, on: list[str]) -> DataFrame:
         return out
     if isinstance(settings.schema["eps"].dataType, T.DecimalType):
         settings = settings.withColumn("eps", to_units(F.col("eps")))
-    return df.join(settings, on)
+    return df.join(F.broadcast(settings), on)
 
 
 def graph_inputs(cells: DataFrame, settings, base_keys: tuple[str, ...] = ("space_id",),
@@ -127,7 +130,7 @@ def degrees(points: DataFrame, near: DataFrame, keys: list[str]) -> DataFrame:
     a neighbour by mass alone take part in the range count.
     """
     lightest = points.groupBy(*keys).agg(F.min("mass").alias("_gmin"))
-    probes = (points.join(lightest, keys).where(F.col("mass") <= F.col("eps") - F.col("_gmin"))
+    probes = (points.join(F.broadcast(lightest), keys).where(F.col("mass") <= F.col("eps") - F.col("_gmin"))
               .select(*keys, "point_id", (F.col("eps") - F.col("mass")).alias("t")))
     hist = points.groupBy(*keys, F.col("mass").alias("value")).agg(F.count("*").alias("n"))
     counted = (probes.join(range_count(hist, probes, keys), [*keys, "t"])
@@ -150,7 +153,7 @@ def threshold_pairs(points: DataFrame, keys: list[str]) -> DataFrame:
     is quadratic when eps approaches twice the typical mass.
     """
     lightest = points.groupBy(*keys).agg(F.min("mass").alias("_gmin"))
-    light = (points.join(lightest, keys).where(F.col("mass") <= F.col("eps") - F.col("_gmin"))
+    light = (points.join(F.broadcast(lightest), keys).where(F.col("mass") <= F.col("eps") - F.col("_gmin"))
              .select(*keys, "point_id", "mass", "eps"))
     a = light.select(*keys, "point_id", F.col("mass").alias("mass_a"), "eps")
     b = light.select(*keys, F.col("point_id").alias("neighbor_id"), F.col("mass").alias("mass_b"))
@@ -207,7 +210,7 @@ def connect_cores(points: DataFrame, pairs: DataFrame, keys: list[str], stages:
                  .select(*keys, F.col("point_id").alias("src"), F.col("neighbor_id").alias("dst")))
     lightest = cores.groupBy(*keys).agg(F.min(F.struct("mass", "point_id")).alias("_c0")) \
         .select(*keys, F.col("_c0.mass").alias("_m0"), F.col("_c0.point_id").alias("_c0"))
-    star = (cores.join(lightest, keys)
+    star = (cores.join(F.broadcast(lightest), keys)
             .where((F.col("point_id") != F.col("_c0")) & (F.col("mass") + F.col("_m0") <= F.col("eps")))
             .select(*keys, F.col("_c0").alias("src"), F.col("point_id").alias("dst")))
     comps = connected_components(core_ids.withColumnRenamed("point_id", "id"), core_core.unionByName(star),
@@ -229,14 +232,14 @@ def build_model(points: DataFrame, pairs: DataFrame, keys: list[str], stages: St
     own = comps.select(*keys, "point_id", "component_id")
     anchor = lightest.join(comps.withColumnRenamed("point_id", "_c0"), [*keys, "_c0"]) \
         .select(*keys, "_m0", F.col("component_id").alias("_k0"))
-    with_anchor = pts.select(*keys, "point_id", "mass", "eps").join(anchor, keys)
+    with_anchor = pts.select(*keys, "point_id", "mass", "eps").join(F.broadcast(anchor), keys)
     via_anchor = (with_anchor.where(F.col("mass") + F.col("_m0") <= F.col("eps"))
                   .select(*keys, "point_id", F.col("_k0").alias("component_id")))
     faint = (with_anchor.where((F.col("mass") < F.col("_m0")) & (F.col("mass") + F.col("_m0") <= F.col("eps")))
              .select(*keys, "point_id", F.col("mass").alias("_mp")))
-    heavy = (cores.join(anchor, keys).where(F.col("mass") + F.col("_m0") > F.col("eps"))
+    heavy = (cores.join(F.broadcast(anchor), keys).where(F.col("mass") + F.col("_m0") > F.col("eps"))
              .join(comp_of.withColumnRenamed("neighbor_id", "point_id"), [*keys, "point_id"])
-             .select(*keys, F.col("mass").alias("_mc"), "eps", "component_id"))
+             .groupBy(*keys, "eps", "component_id").agg(F.min("mass").alias("_mc")))
     via_band = (faint.join(heavy, keys).where(F.col("_mp") + F.col("_mc") <= F.col("eps"))
                 .select(*keys, "point_id", "component_id"))
     cands = via_cells.unionByName(own).unionByName(via_anchor).unionByName(via_band).distinct()
@@ -266,7 +269,7 @@ def survival(model: DensityModel, name: str = "survival", max_rounds: int = 1000
     k = model.keys
     cands = model.candidates
     need = model.points.select(*k, "min_pts").distinct()
-    sizes = cands.groupBy(*k, "component_id").agg(F.count("*").alias("_n")).join(need, k)
+    sizes = cands.groupBy(*k, "component_id").agg(F.count("*").alias("_n")).join(F.broadcast(need), k)
     state = sizes.select(*k, "component_id", "min_pts",
                          F.when(F.col("_n") < F.col("min_pts"), F.lit(-1)).otherwise(F.lit(0)).alias("state"))
     state = model.stages.keep(state, f"{name}_r0")

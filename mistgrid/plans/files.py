@@ -17,15 +17,14 @@ GENERATED_POINTS = 1000
 GENERATOR_SEED = 7
 
 
-def read_info(spark: SparkSession, base: str) -> DataFrame:
-    """Each text space's sidecar parsed into dimension and axis length."""
-    return text.read_info(load(spark, base, "spaces"))
+def read_info(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Each text space's sidecar parsed into dimension and axis length.
 
-
-def write_info(spark: SparkSession, base: str, path: str) -> DataFrame:
-    """Parses the sidecars and writes each readable one back as two lines under ``path``."""
+    Readable ones are also written back as two clean lines, one folder per
+    space, under ``path`` or a new work folder.
+    """
     info = text.read_info(load(spark, base, "spaces"))
-    text.write_info(info, path)
+    text.write_info(info, path or f"{fresh_work_dir(spark, 'info')}/info")
     return info
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mistgrid.operators import density
 from mistgrid.operators.distance import massed
 from mistgrid.operators.points import expected_position
+from mistgrid.operators.quality import silhouette
 from mistgrid.plans.common import (CURRENT_CELLS_CTE, EPS, METRIC, MIN_PTS, NEIGHBOR_EDGES_CTE, cells,
                                    massed_cells, staged_with_mass)
 from mistgrid.plans.neighbors import late_points, timed_current
@@ -103,6 +104,15 @@ def cluster_points(spark: SparkSession, base: str) -> DataFrame:
             .select("space_id", "cluster_id", "point_id", "cell", "prob"))
 
 
+def cluster_silhouette(spark: SparkSession, base: str) -> DataFrame:
+    """How near every clustered point is to its own cluster and to the next one."""
+    stages = Stages(spark)
+    points, pairs = settled_inputs(cells(spark, base), EPS, MIN_PTS, METRIC, stages)
+    pairs = stages.keep(pairs, "pairs")
+    members = stages.keep(density.disband_members(density.build_model(points, pairs, KEYS, stages=stages)), "members")
+    return silhouette(members, points, pairs, KEYS)
+
+
 def summary_of(members: DataFrame, points: DataFrame, keys: list[str]) -> DataFrame:
     """Per group: distinct clusters, member rows, distinct points and noise."""
     per = members.groupBy(*keys).agg(F.count_distinct("cluster_id").alias("n_clusters"),
