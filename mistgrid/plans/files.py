@@ -189,7 +189,7 @@ parsed AS (
       'lo': TRY_CAST(regexp_extract(b, '^(-?[0-9]+)-(-?[0-9]+)$', 1) AS INTEGER),
       'hi': TRY_CAST(regexp_extract(b, '^(-?[0-9]+)-(-?[0-9]+)$', 2) AS INTEGER)}) AS cell,
     CASE WHEN regexp_full_match(f[dimension + 2], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-         THEN TRY_CAST(f[dimension + 2] AS DECIMAL(38,18)) END AS p
+         THEN coalesce(TRY_CAST(f[dimension + 2] AS DECIMAL(38,18)), 2) END AS p  -- too large to cast: above 1
   FROM fields
 ),
 checked AS (

@@ -28,7 +28,7 @@ def test_reader_edge_cases(spark):
     # Made-up upload lines: a header with a byte-order mark, CRLF, blanks, bad fields.
     lines = ["﻿id,cells,prob", "7,-2--1,0-1,1.0E-4", "3, 2-3 , 4-5 ,0.12\r", "   ", "",
              "9,1-2,1-2,0.5", "4,1-2,1-2", "5,1-2,3-2,0.5", "6,1-2,1-2,n/a", "6,1-2,1-2,1.5",
-             "8,1-2,1-2,0.3", "8,1-2,1-2,0.4", "2,1-2,1-2,−0.1", "1,١-2,1-2,0.1"]
+             "8,1-2,1-2,0.3", "8,1-2,1-2,0.4", "2,1-2,1-2,−0.1", "1,١-2,1-2,0.1", "5,1-2,1-2,1e30"]
     tl = lines_frame(spark, lines)
     got = {(r.point_id, tuple((i.lo, i.hi) for i in r.cell)): r.prob for r in text.read_points(tl, spaces).collect()}
     assert got == {(7, ((-2, -1), (0, 1))): Decimal("0.000100000"),
@@ -36,7 +36,7 @@ def test_reader_edge_cases(spark):
                    (9, ((1, 2), (1, 2))): Decimal("0.500000000")}
     reasons = {r.line_no: r.reason for r in text.read_point_rejects(tl, spaces).collect()}
     assert reasons == {1: "fields", 7: "fields", 8: "range", 9: "number", 10: "range", 11: "duplicate",
-                       12: "duplicate", 13: "number", 14: "number"}
+                       12: "duplicate", 13: "number", 14: "number", 15: "range"}
 
 
 def test_five_axes_and_sidecar_dimension(spark):
