@@ -1,10 +1,10 @@
 """Fuzzy line deduplication over a whole corpus, in DataFrame operations only.
 
 Lines are brought to a normal form and exact copies fall together by its
-hash. The distinct ones get a SimHash of their words; lines whose
-fingerprints differ in a few bits share pigeonhole blocks and form candidate
-groups, within which an edit similarity on the text decides. Of each connected
-group the first occurrence stays, by document id and then line number.
+hash. Each distinct one gets a few keys, hashes of short passages chosen so
+that near copies very likely choose a common one. An edit similarity on the
+text decides about lines that share a key. Of each connected group the first
+occurrence stays, by document id and then line number.
 
 The text itself moves only for candidates and for the final rewrite of
 documents that lose lines; all steps between work on hashes.
@@ -15,12 +15,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mistgrid.llm.links import block_keys, broadcast_if_few, bucket_links, within_distance
-from mistgrid.llm.text import normal_text, simhash
+from mistgrid.llm.links import broadcast_if_few
+from mistgrid.llm.text import normal_text
 from mistgrid.operators.graph import connected_components
 from mistgrid.session import Stages
 
 NEWLINE = "\n"
+#: Characters of a passage in short and in long lines. Lines between the two bounds have both kinds, so that near copies of unlike length meet.
+SHORT_PASSAGE, LONG_PASSAGE = 8, 16
+LONG_FROM, SHORT_BELOW = 40, 50
+#: A line has at most 2 ** KEY_BITS keys.
+KEY_BITS = 4
 
 
 def with_document_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -28,14 +33,37 @@ def with_document_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(0)), "_text": F.xxhash64(text_col)})
 
 
-def line_fingerprints(docs: DataFrame, text_col: str) -> DataFrame:
-    """``_id, _text, n, h, fingerprint`` of every line: its number, normal form's hash and SimHash."""
+def passage_keys(line: Column) -> Column:
+    """The smallest passage hash for each value of its highest bits.
+
+    A passage starts at a word and has a fixed number of characters. Lines
+    that share a part ``s`` of all their passages agree on each key with about that
+    probability, wherever in the lines the passages stand.
+    """
+    def passages(size: int) -> Column:
+        return F.regexp_extract_all(line, F.lit(rf"(?<![^ ])(?=(.{{{size}}}))"), F.lit(1))
+
+    none = F.array().cast("array<string>")
+    both = F.concat(F.when(F.length(line) < SHORT_BELOW, passages(SHORT_PASSAGE)).otherwise(none),
+                    F.when(F.length(line) >= LONG_FROM, passages(LONG_PASSAGE)).otherwise(none))
+    hashes = F.sort_array(F.transform(both, lambda passage: F.xxhash64(passage)))
+
+    def part(h: Column) -> Column:
+        return F.shiftright(h, 64 - KEY_BITS)
+
+    return F.transform(F.array(hashes), lambda h: F.filter(h, lambda x, i: (i == 0) | (part(x) != part(F.get(h, i - 1)))))[0]
+
+
+def line_keys(docs: DataFrame, text_col: str) -> DataFrame:
+    """``_id, _text, n, h, length, keys`` of every line: its number, and its normal form's hash, length and passage keys."""
     lines = docs.select("_id", "_text", F.posexplode(F.split(text_col, NEWLINE)).alias("n", "line"))
     normal = lines.select("_id", "_text", "n", normal_text(F.col("line")).alias("line"))
-    words = normal.select("_id", "_text", "n", F.xxhash64("line").alias("line_hash"), 
-                          F.explode(F.array_distinct(F.split("line", " "))).alias("word"))
-    return simhash(words.select("_id", "_text", "n", "line_hash", F.xxhash64("word").alias("h")),
-                   ["_id", "_text", "n", "line_hash"]).withColumnRenamed("line_hash", "h")
+    return normal.select("_id", "_text", "n", F.xxhash64("line").alias("h"), F.length("line").alias("length"), passage_keys(F.col("line")).alias("keys"))
+
+
+def allowed_edits(left: Column, right: Column, least: float) -> Column:
+    """How many edits two texts of these lengths may differ in."""
+    return F.floor(F.greatest(left, right) * F.lit(1 - least) + F.lit(1e-9)).cast("int")
 
 
 def edit_similar(left: Column, right: Column, least: float) -> Column:
@@ -44,20 +72,53 @@ def edit_similar(left: Column, right: Column, least: float) -> Column:
     The cost of the distance grows with the number of edits it may find, so
     a few are tried first: most near copies differ in a word or two.
     """
-    longer = F.greatest(F.length(left), F.length(right))
-    allowed = F.floor(longer * F.lit(1 - least) + F.lit(1e-9)).cast("int")
+    allowed = allowed_edits(F.length(left), F.length(right), least)
     within = [F.call_function("levenshtein", left, right, F.shiftright(allowed, k)) >= 0 for k in (5, 3, 0)]
     return (F.abs(F.length(left) - F.length(right)) <= allowed) & (within[0] | within[1] | within[2])
 
 
 def line_texts(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
-    """``key, id, copies, fingerprint, line`` for the lines in ``wanted``; the key is their candidate group."""
-    per_doc = wanted.groupBy("at._id", "at._text").agg(F.collect_list(F.struct("id", "copies", "component", "fingerprint", "at.n")).alias("wants"))
+    """``id, line`` for the lines in ``wanted``, which has their ``id`` and place ``at``."""
+    per_doc = wanted.groupBy("at._id", "at._text").agg(F.collect_list(F.struct("id", "at.n")).alias("wants"))
     found = (docs.select("_id", "_text", F.split(text_col, NEWLINE).alias("lines"))
              .join(broadcast_if_few(per_doc), ["_id", "_text"])
              .select("lines", F.explode("wants").alias("want")))
-    return found.select(F.col("want.component").alias("key"), "want.id", "want.copies", "want.fingerprint",
-                        normal_text(F.get("lines", F.col("want.n"))).alias("line")).dropDuplicates(["id"])
+    return found.select("want.id", normal_text(F.get("lines", F.col("want.n"))).alias("line")).dropDuplicates(["id"])
+
+
+def similar_groups(docs: DataFrame, text_col: str, distinct: DataFrame, least: float, stages: Stages) -> DataFrame:
+    """``id, component`` of the lines that share a key with another, grouped by edit similarity.
+
+    Under each key all lines are first compared with the one that has most
+    copies, the hub: variants are mostly made from a common original. Other
+    pairs are compared only if that left them in different groups, so a
+    dense group of variants never lists its pairs.
+    """
+    members = distinct.select(F.explode("keys").alias("key"), "id", "copies", "length")
+    hubs = (members.groupBy("key").agg(F.min(F.struct((-F.col("copies")).alias("rank"), "id", "length")).alias("hub"), F.count(F.lit(1)).alias("n"))
+            .where("n > 1").select("key", F.col("hub.id").alias("hub"), F.col("hub.length").alias("hub_length")))
+    shared = stages.keep(members.join(hubs, "key").select("key", "id", "length", "hub", "hub_length"), "shared_keys")
+    candidates = shared.select("id").distinct()
+    texts = stages.keep(line_texts(docs, text_col, distinct.select("id", "at").join(candidates, "id")), "candidate_texts")
+
+    def near_length(left: str, right: str) -> Column:
+        return F.abs(F.col(left) - F.col(right)) <= allowed_edits(F.col(left), F.col(right), least)
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return (pairs.distinct().join(texts.select(F.col("id").alias("src"), F.col("line").alias("left")), "src")
+                .join(texts.select(F.col("id").alias("dst"), F.col("line").alias("right")), "dst")
+                .where(edit_similar(F.col("left"), F.col("right"), least)).select("src", "dst"))
+
+    others = shared.where(F.col("id") != F.col("hub"))
+    to_hub = stages.keep(similar(others.where(near_length("length", "hub_length")).select(F.col("id").alias("src"), F.col("hub").alias("dst"))), "hub_links")
+    grouped = stages.keep(others.join(connected_components(candidates, to_hub, stages=stages, name="hub_groups"), "id")
+                          .select("key", "id", "length", "component"), "grouped_keys")
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
+    left = grouped.join(mixed, "key").select("key", F.col("id").alias("src"), F.col("length").alias("left_length"), F.col("component").alias("group"))
+    right = grouped.select("key", F.col("id").alias("dst"), F.col("length").alias("right_length"), F.col("component").alias("other_group"))
+    rest = left.join(right, "key").where((F.col("group") < F.col("other_group")) & near_length("left_length", "right_length"))
+    links = to_hub.unionByName(similar(rest.select("src", "dst")))
+    return connected_components(candidates, links, stages=stages, name="line_groups")
 
 
 def without_lines(lines: Column, gone: Column) -> Column:
@@ -68,14 +129,13 @@ def without_lines(lines: Column, gone: Column) -> Column:
         lambda run: F.slice(lines, run["a"] + 2, run["b"] - run["a"] - 1)))
 
 
-def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_distance: int = 3, blocks: int = 5,
+def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 least_similarity: float = 0.8, stages: Stages | None = None) -> DataFrame:
     """``docs`` with repeated lines taken out of the text, and ``n_lines``, ``n_removed``.
 
     Two lines are one if their normal forms (lower-case letters and digits)
-    are equal, or if steps of at most ``max_distance`` fingerprint bits lead
-    from one to the other and their edit similarity is at least
-    ``least_similarity``. The first occurrence of a connected group stays. Lines without a letter or
+    are equal, or if they share a passage key and their edit similarity is at
+    least ``least_similarity``. The first occurrence of a connected group stays. Lines without a letter or
     digit are layout and always stay.
 
     A null text stays null with no lines; an empty one is a single blank
@@ -85,30 +145,12 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     stages = stages or Stages(docs.sparkSession)
     keyed = with_document_key(docs, id_col, text_col)
-    lines = stages.keep(line_fingerprints(keyed, text_col), "lines").where(F.col("h") != F.xxhash64(F.lit("")))
+    lines = stages.keep(line_keys(keyed, text_col), "lines").where(F.col("h") != F.xxhash64(F.lit("")))
     distinct = stages.keep(lines.groupBy(F.col("h").alias("id")).agg(
-        F.min("fingerprint").alias("fingerprint"), F.min(F.struct("_id", "n", "_text")).alias("at"),
+        F.any_value("keys").alias("keys"), F.any_value("length").alias("length"), F.min(F.struct("_id", "n", "_text")).alias("at"),
         F.count(F.lit(1)).alias("copies")), "distinct_lines")
 
-    def near(left: str, right: str) -> Column:
-        return within_distance(F.col(f"{left}.fingerprint"), F.col(f"{right}.fingerprint"), max_distance)
-
-    def near_and_similar(left: str, right: str) -> Column:
-        return near(left, right) & similar(left, right)
-
-    def similar(left: str, right: str) -> Column:
-        return edit_similar(F.col(f"{left}.line"), F.col(f"{right}.line"), least_similarity)
-
-    keys = F.explode(block_keys(F.col("fingerprint"), max_distance, blocks)).alias("key")
-    near_links = stages.keep(bucket_links(distinct.select(keys, "id", "copies", "fingerprint").repartition("key"), near, stages, "near_lines"),
-                             "near_links")
-    candidates = near_links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    near_groups = connected_components(candidates, near_links, stages=stages, name="near_groups")
-    wanted = stages.keep(distinct.join(near_groups, "id").select("id", "copies", "component", "fingerprint", "at"), "candidate_lines")
-    texts = stages.keep(line_texts(keyed, text_col, wanted), "candidate_texts")
-    links = bucket_links(texts, near_and_similar, stages, "similar_lines", like_hub=similar)
-    groups = connected_components(texts.select("id"), links, stages=stages, name="line_groups")
-
+    groups = similar_groups(keyed, text_col, distinct, least_similarity, stages)
     first = first_of_groups(distinct, groups)
     gone = (lines.select("_id", "_text", "n", F.col("h").alias("id")).join(first, "id")
             .where(F.struct("_id", "n", "_text") != F.col("first"))

@@ -1,4 +1,4 @@
-"""Shared text expressions: normal form, word shingles and SimHash fingerprints.
+"""Shared text expressions: normal form and word shingles.
 
 Everything here is a column expression or a DataFrame step that stays in
 generated code: a text is split once, ``explode`` gives one row per word or
@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: One counter in each half of a long, so 32 sums count all 64 bits.
-TWO_LANES = 0x0000000100000001
-
 
 def normal_text(text: Column) -> Column:
     """Lower-case words of letters and digits with one space between; empty for null."""
@@ -29,18 +26,3 @@ def explode_shingles(df: DataFrame, keep: list[str], words: str, size: int, out:
     starts = df.select(*keep, words, F.explode(F.sequence(F.lit(0), last)).alias("_i"))
     run = F.concat_ws(" ", *[F.get(F.col(words), F.col("_i") + k) for k in range(size)])
     return starts.where(F.get(F.col(words), F.col("_i")) != "").select(*keep, run.alias(out))
-
-
-def simhash(features: DataFrame, keys: list[str], hash_col: str = "h", out: str = "fingerprint") -> DataFrame:
-    """Per key, a 64-bit fingerprint: a bit is 1 if it is set in over half of the hashes."""
-    h = F.col(hash_col)
-    sums = [F.sum(F.shiftrightunsigned(h, i).bitwiseAND(F.lit(TWO_LANES))).alias(f"_s{i}") for i in range(32)]
-    counted = features.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *sums)
-    bits = F.lit(0).cast("long")
-    for i in range(32):
-        low = F.col(f"_s{i}").bitwiseAND(F.lit(0xFFFFFFFF))
-        high = F.shiftrightunsigned(F.col(f"_s{i}"), 32)
-        for count, place in ((low, i), (high, i + 32)):
-            value = 1 << place if place < 63 else -(1 << 63)
-            bits = bits.bitwiseOR(F.when(count * 2 > F.col("_n"), F.lit(value)).otherwise(F.lit(0)).cast("long"))
-    return counted.select(*keys, bits.alias(out))

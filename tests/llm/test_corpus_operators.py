@@ -52,10 +52,19 @@ def test_lines_stay_once(spark):
     long, other = sentence(rng, 60), sentence(rng, 60)
     near = long.replace(long.split()[30], long.split()[30][:-1] + "x")
     rows = [(1, f"{long}\n\nShort one.", "x", 1), (2, f"{other}\nshort  ONE\n---\n---", "x", 1), (3, near, "x", 1), (4, None, "x", 1), (5, "", "x", 1)]
-    found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in dedup_lines(spark.createDataFrame(rows, DOCS), max_distance=8, blocks=10).collect()}
+    found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in dedup_lines(spark.createDataFrame(rows, DOCS)).collect()}
     assert found == {1: (rows[0][1], 3, 0), 2: (f"{other}\n---\n---", 4, 1), 3: ("", 1, 1), 4: (None, 0, 0), 5: ("", 1, 0)}
 
 
+def test_lines_with_replaced_words_are_near_copies(spark):
+    rng = random.Random(7)
+    lines = [sentence(rng, n) for n in (8, 12, 50, 120) for _ in range(5)]
+    copies = [" ".join("zzzzz" if k % 10 == 4 else word for k, word in enumerate(line.split())) for line in lines]
+    rows = [(k, text, "x", 1) for k, text in enumerate(lines + copies)]
+    found = {r.doc_id: r.n_removed for r in dedup_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {k: int(k >= len(lines)) for k in range(len(rows))}
+
+
 def test_contained_items_equal_brute_force(spark):
     rng = random.Random(3)
     items = [sentence(rng, n) for n in (3, 5, 12, 30, 40)] + [None, ""]
