@@ -1,8 +1,8 @@
 """Stupid-backoff language-model scores of documents, computed relationally.
 
-The model is a table of n-gram counts over the whole corpus. A bigram that
-occurs often enough scores ``count(a b) / count(a)``; any other word falls
-back to ``BACKOFF * count(b) / total``.
+The model is a table of n-gram counts over the whole corpus. A word ``b``
+after ``a`` scores ``count(a b) / count(a)``; the first word of a text, which
+follows none, falls back to ``BACKOFF * count(b) / total``.
 
 The sum over a document splits into two parts: the fallback score of every
 word, and for each bigram in the table the difference to its own score. Both
@@ -43,12 +43,12 @@ def document_ngrams(words: DataFrame) -> DataFrame:
             .where("gram is not null"))
 
 
-def gram_weights(counts: DataFrame, least_count: int) -> DataFrame:
-    """``gram, weight``: fallback scores of words, and what a kept pair adds to its second word's."""
+def gram_weights(counts: DataFrame) -> DataFrame:
+    """``gram, weight``: fallback scores of words, and what a pair adds to its second word's."""
     words = counts.where(F.shiftrightunsigned("gram", 32) == 0)
     total = words.agg(F.sum("n")).first()[0] or 1
     fallback = words.select("gram", "n", F.log10(F.lit(BACKOFF) * F.col("n") / F.lit(total)).alias("weight"))
-    pairs = counts.where((F.shiftrightunsigned("gram", 32) != 0) & (F.col("n") >= least_count)).select(
+    pairs = counts.where(F.shiftrightunsigned("gram", 32) != 0).select(
         "gram", "n", F.shiftrightunsigned("gram", 32).alias("first"), F.col("gram").bitwiseAND(F.lit(0xFFFFFFFF)).alias("second"))
     gains = (pairs.join(words.select(F.col("gram").alias("first"), F.col("n").alias("n_first")), "first")
              .join(fallback.select(F.col("gram").alias("second"), F.col("weight").alias("fallback")), "second")
@@ -56,14 +56,13 @@ def gram_weights(counts: DataFrame, least_count: int) -> DataFrame:
     return fallback.select("gram", "weight").unionByName(gains)
 
 
-def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_count: int = 2,
+def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     passes: int = 4, stages: Stages | None = None) -> DataFrame:
     """One row per document: ``id_col, n_words, log10_score, mean_log10``.
 
     ``log10_score`` is the sum over its words, ``mean_log10`` their mean: the
-    nearer to zero, the more the text is like the corpus. Pairs seen fewer
-    than ``least_count`` times are not in the model. A null, empty or
-    wordless text has no words, sum 0 and a null mean. Rows that repeat are
+    nearer to zero, the more the text is like the corpus. Every word pair of the corpus is in
+    the model, also one seen once. A null, empty or wordless text has no words, sum 0 and a null mean. Rows that repeat are
     all returned, with equal scores; other columns are ignored.
 
     The n-grams of the documents meet the weights in ``passes`` passes, each
@@ -72,9 +71,8 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     stages = stages or Stages(docs.sparkSession)
     grams = document_ngrams(stages.keep(word_hashes(docs, id_col, text_col), "word_hashes"))
-    counts = stages.keep(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(
-        (F.shiftrightunsigned("gram", 32) == 0) | (F.col("n") >= least_count)), "gram_counts")
-    weights = stages.keep(gram_weights(counts, least_count), "gram_weights")
+    counts = stages.keep(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")), "gram_counts")
+    weights = stages.keep(gram_weights(counts), "gram_weights")
     single = (F.shiftrightunsigned("gram", 32) == 0).cast("long")
     copies = docs.groupBy(F.xxhash64(id_col, text_col).alias("_doc")).agg(F.min(id_col).alias("_id"), F.count(F.lit(1)).alias("copies"))
 

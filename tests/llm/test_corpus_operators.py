@@ -115,7 +115,7 @@ def test_scores_equal_direct_counts(spark):
     one, two = Counter(w for t in words for w in t), Counter(p for t in words for p in zip(t, t[1:]))
 
     def score(t):
-        return sum(log10(two[a, b] / one[a]) if two[a, b] >= 2 else log10(BACKOFF * one[b] / one.total()) for a, b in zip([None, *t], t))
+        return sum(log10(two[a, b] / one[a]) if two[a, b] else log10(BACKOFF * one[b] / one.total()) for a, b in zip([None, *t], t))
 
     found = {r.doc_id: (r.n_words, r.log10_score) for r in score_documents(spark.createDataFrame([(k, t, "x", 1) for k, t in enumerate(texts)], DOCS)).collect()}
     assert found == {k: (len(t), pytest.approx(score(t))) for k, t in enumerate(words)}
