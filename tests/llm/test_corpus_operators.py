@@ -121,6 +121,20 @@ def test_scores_equal_direct_counts(spark):
     assert found == {k: (len(t), pytest.approx(score(t))) for k, t in enumerate(words)}
 
 
+def test_scores_with_longer_context(spark):
+    texts = ["a b a b c", "a b a d", "c", "c a"]
+    words = [t.split() for t in texts]
+    seen = Counter(tuple(t[i:i + k]) for t in words for k in (1, 2, 3) for i in range(len(t) - k + 1))
+    total = sum(map(len, words))
+
+    def score(t):
+        runs = [tuple(t[max(0, i - 2):i + 1]) for i in range(len(t))]
+        return sum(log10(BACKOFF ** (3 - len(g)) * seen[g] / (seen[g[:-1]] if len(g) > 1 else total)) for g in runs)
+
+    found = {r.doc_id: r.log10_score for r in score_documents(spark.createDataFrame([(k, t, "x", 1) for k, t in enumerate(texts)], DOCS), order=3).collect()}
+    assert found == {k: pytest.approx(score(t)) for k, t in enumerate(words)}
+
+
 def test_held_out_languages(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").withColumn("out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
     model = train_language_model(docs.where("not out"))
