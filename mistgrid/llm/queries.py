@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mistgrid.llm.collocations import collocations
 from mistgrid.llm.decontamination import contained_items
 from mistgrid.llm.embedding_dedup import embedding_links
 from mistgrid.llm.html_text import train_tag_weights, with_main_text
@@ -20,6 +21,7 @@ from mistgrid.llm.line_dedup import dedup_lines
 from mistgrid.llm.lm_scoring import score_documents
 from mistgrid.llm.packing import pack_documents
 from mistgrid.llm.personal_data import sample_texts, train_segment_model, with_personal_data
+from mistgrid.llm.secret_scan import frequent_identifiers, with_secrets
 from mistgrid.llm.simhash_dedup import simhash_groups
 from mistgrid.llm.url_filter import Rule, judge_urls
 
@@ -100,3 +102,14 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash_groups(table(spark, folder, "documents"), shingle_words=SIMHASH_WORDS, max_distance=SIMHASH_BITS)
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds keys, passwords or tokens."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return with_secrets(docs, frequent_identifiers(docs)).drop("text")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(table(spark, folder, "documents"))
