@@ -13,12 +13,12 @@ that is in it by chance is counted needlessly, and nothing else follows.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,9 +28,11 @@ from mistgrid.session import Stages
 #: Lower-cases A-Z and makes every mark that ends a piece a line feed.
 FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
 #: Words that a task holds at a time.
-BLOCK_WORDS = 400_000
-#: Bits of the map of proposed phrases.
-MAP_BITS = 1 << 26
+BLOCK_WORDS = 250_000
+#: The map of proposed phrases has 2 ** MAP_POWER bits.
+MAP_POWER = 26
+#: An odd number that chains the hashes of a phrase's words.
+CHAIN = 0x9E3779B97F4A7C15
 #: Parts of a language that are ranked on their own before the final ranking.
 RANKED_PARTS = 32
 
@@ -53,74 +55,88 @@ def word_blocks(texts: Iterable[str | None], longest: int) -> Iterator[list[byte
     yield words + [None] * (longest - 1)
 
 
-class PhraseMap:
-    """A set of phrases as a bit map: never misses one, but may hold others by chance."""
+def phrase_place(phrase: str) -> int:
+    """The phrase's bit in the map: the top bits of its words' chained hashes."""
+    place = 0
+    for word in phrase.encode().split(b" "):
+        place = (place * CHAIN + xxhash.xxh64_intdigest(word)) % (1 << 64)
+    return place >> (64 - MAP_POWER)
 
-    def __init__(self, bits: bytes) -> None:
-        self.bits = bits
 
-    def __contains__(self, phrase: bytes) -> bool:
-        place = xxhash.xxh64_intdigest(phrase, 42) & (MAP_BITS - 1)
-        return bool(self.bits[place >> 3] >> (place & 7) & 1)
+def phrase_map(phrases: DataFrame) -> np.ndarray:
+    """The column ``phrase`` as a bit map, in 64-bit numbers: ``1 << (MAP_POWER - 6)`` at most reach the driver."""
+    place = phrases.select(F.udf(phrase_place, "long")("phrase").alias("place"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place").bitwiseAND(F.lit(63)).cast("int"))
+    found = place.groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(1 << (MAP_POWER - 6), np.int64)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return bits
 
-    def __or__(self, other: PhraseMap) -> PhraseMap:
-        return PhraseMap((np.frombuffer(self.bits, np.uint8) | np.frombuffer(other.bits, np.uint8)).tobytes())
 
+def in_map(bits: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
+    """Which phrases are in the map, by their chained hashes; all, if there is none."""
+    if bits is None:
+        return np.ones(len(hashes), bool)
+    places = (hashes >> np.uint64(64 - MAP_POWER)).astype(np.int64)
+    return (bits[places >> 6] >> (places & 63) & 1).astype(bool)
 
-def phrase_map(phrases: DataFrame) -> PhraseMap:
-    """The map of the column ``phrase``. The driver gets at most ``MAP_BITS / 64`` numbers."""
-    place = F.xxhash64("phrase").bitwiseAND(F.lit(MAP_BITS - 1))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
-    found = phrases.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bits = np.zeros(MAP_BITS // 64, np.int64)
-    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
-    return PhraseMap(bits.tobytes())
 
+def run_keys(ids: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """A number for each run of ``size`` ids that starts in ``at``: the same for equal runs only."""
+    key, base = ids[at], int(ids.max(initial=0)) + 1
+    for k in range(1, size):
+        if key.size and int(key.max()) >= (1 << 62) // base:
+            key = np.unique(key, return_inverse=True)[1]
+        key = key * base + ids[at + k]
+    return key
 
-def block_counts(words: list[bytes | None], longest: int, proposed: PhraseMap | None, before: PhraseMap | None) -> Iterator[tuple[bytes, int, bool]]:
-    """Phrase, count and whether it is proposed, for all phrases of a block whose inner phrases are proposed.
+
+def block_counts(words: list[bytes | None], longest: int, proposed: np.ndarray | None, before: np.ndarray | None) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Phrases of a block whose inner phrases are all proposed, whether they are themselves, and their counts.
 
     With ``before``, the map of an earlier pass, only those that it did not count.
     """
-    starts, phrases = len(words) - longest + 1, words
-    inner_before: set[bytes] = set()
+    numbers = {word: i for i, word in enumerate(dict.fromkeys(words))}
+    names = pa.array(numbers, pa.binary())
+    ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+    of_words = np.array([xxhash.xxh64_intdigest(word or b"") for word in numbers], np.uint64)[ids]
+    starts, hashes = len(words) - longest + 1, of_words
+    inside = ids != numbers.get(None, -1)
+    inside_before = inside & (before is not None)
     for size in range(1, longest + 1):
-        if size > 1:
-            phrases = [a + b" " + word if a and b else None for a, b, word in zip(phrases, phrases[1:], words[size - 1:])]
-        distinct = set(phrases) - {None}
-        known = distinct if proposed is None or size == longest else {p for p in distinct if p in proposed}
-        done: set[bytes] = set()
-        if before is not None:
-            done = distinct if size == 1 else {p for p in distinct if p[:p.rindex(b" ")] in inner_before and p[p.index(b" ") + 1:] in inner_before}
-            inner_before = {p for p in done if p in before}
-        if len(done) < len(distinct):
-            yield from ((p, n, p in known) for p, n in Counter(phrases[:starts]).items() if p and p not in done)
-        phrases = [p if p in known else None for p in phrases]
-
-
-def count_phrases(texts: DataFrame, longest: int, proposed: PhraseMap | None = None, before: PhraseMap | None = None) -> DataFrame:
+        at = np.flatnonzero((inside & ~inside_before)[:starts])
+        _, first, n = np.unique(run_keys(ids, at, size), return_index=True, return_counts=True)
+        first = at[first]
+        phrases = pc.binary_join_element_wise(*(names.take(pa.array(ids[first + k])) for k in range(size)), b" ")
+        yield phrases, in_map(proposed if size < longest else None, hashes[first]), n
+        if size < longest:
+            inside, inside_before = inside & in_map(proposed, hashes), inside_before & in_map(before, hashes)
+            inside, inside_before = inside[:-1] & inside[1:], inside_before[:-1] & inside_before[1:]
+            hashes = hashes[:-1] * np.uint64(CHAIN) + of_words[size:]
+
+
+def count_phrases(texts: DataFrame, longest: int, proposed: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
     """``lang, phrase, proposed, n`` over all of ``texts``; a null phrase has the language's number of words."""
-    context = texts.sparkSession.sparkContext
-    shared = context.broadcast((proposed and proposed.bits, before and before.bits))
+    maps = texts.sparkSession.sparkContext.broadcast((proposed, before))
+    names = ["lang", "phrase", "proposed", "n"]
+
+    def table(lang: str, phrases: pa.Array, known: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang, pa.string()), len(n)), phrases.cast(pa.string()), pa.array(known), pa.array(n, pa.int64())], names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maps = [bits and PhraseMap(bits) for bits in shared.value]
         for batch in batches:
-            by_lang = defaultdict(list)
-            for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
-                by_lang[lang].append(text)
-            for lang, own in by_lang.items():
+            langs = batch["lang"].to_pylist()
+            for lang in dict.fromkeys(langs):
+                own = (text.as_py() for text, its in zip(batch["text"], langs) if its == lang)
                 for words in word_blocks(own, longest):
-                    found = list(block_counts(words, longest, *maps))
+                    for found in block_counts(words, longest, *maps.value):
+                        yield table(lang, *found)
                     if before is None:
-                        found.append((None, sum(w is not None for w in words[:len(words) - longest + 1]), True))
-                    phrase, n, known = zip(*found) if found else ((), (), ())
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(n), pa.string()), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(known, pa.bool_()), pa.array(n, pa.int64())],
-                        ["lang", "phrase", "proposed", "n"])
+                        total = sum(word is not None for word in words[:len(words) - longest + 1])
+                        yield table(lang, pa.nulls(1), np.array([True]), np.array([total]))
 
     counted = texts.select("lang", "text").mapInArrow(count, "lang string, phrase string, proposed boolean, n long")
-    return counted.groupBy("lang", "phrase", "proposed").agg(F.sum("n").alias("n"))
+    return counted.groupBy(*names[:3]).agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(texts: DataFrame, least_count: int, longest: int, sample_share: float, stages: Stages) -> DataFrame:
