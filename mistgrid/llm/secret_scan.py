@@ -83,7 +83,7 @@ def sensitive_candidates(text: str) -> Iterator[tuple[int, int]]:
             done = whole.end()
 
 
-def find_secrets(text: str, novelty: Novelty, least_novelty: float = 0.85) -> tuple[list[Span], list[Span]]:
+def find_secrets(text: str, novelty: Novelty, least_novelty: float = 0.75) -> tuple[list[Span], list[Span]]:
     """The patterns' spans, and all spans: those and the incompressible strings that overlap none of them."""
     lowered = text.lower()
     base, added = find_patterns(text, lowered), []
@@ -104,7 +104,7 @@ def listed(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
 
-def with_secrets(docs: DataFrame, identifiers: list[str], text_col: str = "text", least_novelty: float = 0.85) -> DataFrame:
+def with_secrets(docs: DataFrame, identifiers: list[str], text_col: str = "text", least_novelty: float = 0.75) -> DataFrame:
     """``docs`` with ``n_assign, n_access, n_hex, base_sha256, spans``.
 
     The counts and the hash are of the patterns' spans. ``spans`` lists all as
