@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mistgrid.functions.cells import UNITS, from_units, to_units
-from mistgrid.operators.distance import DEFAULT_HOT_ROWS, metric_expr, pair_stats, unit_masses
+from mistgrid.operators.distance import DEFAULT_HOT_ROWS, TILE, metric_expr, pair_stats, tiled_sides, unit_masses
 from mistgrid.operators.graph import connected_components
 from mistgrid.session import Stages
 
@@ -145,6 +145,30 @@ def degrees(points: DataFrame, near: DataFrame, keys: list[str]) -> DataFrame:
             .drop("_rc", "_ex"))
 
 
+def pairs_by_mass(left: DataFrame, right: DataFrame, keys: list[str], hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """All pairs of a left and a right row of one group whose masses sum to at most ``eps``.
+
+    ``left`` has ``keys..., point_id, mass, eps`` and ``right`` has ``keys..., point_id, mass``;
+    the result has ``keys..., point_id, neighbor_id, mass_a, mass_b, eps``. The
+    right masses are cut into bands. A left row meets only the bands that
+    hold masses within its reach, and a crowded band is split into tiles.
+    """
+    def band(mass) -> F.Column:
+        return F.floor(mass / F.lit(BUCKET_UNITS)).cast("int")
+
+    lightest = right.groupBy(*keys).agg(F.min("mass").alias("_least"))
+    within = left.join(F.broadcast(lightest), keys).where(F.col("mass") + F.col("_least") <= F.col("eps"))
+    reach = F.sequence(band(F.col("_least")), band(F.col("eps") - F.col("mass")))
+    held = right.select(*keys, band(F.col("mass")).alias("_band")).distinct()
+    spread = within.select(*keys, "point_id", "mass", "eps", F.explode(reach).alias("_band"))
+    lhs, rhs = tiled_sides(spread.join(F.broadcast(held), [*keys, "_band"], "left_semi"), right.withColumn("_band", band(F.col("mass"))),
+                           [*keys, "_band"], hot_rows)
+    place = [*keys, "_band", *TILE]
+    other = rhs.select(*place, F.col("point_id").alias("neighbor_id"), F.col("mass").alias("mass_b"))
+    return (lhs.withColumnRenamed("mass", "mass_a").join(other, place).where(F.col("mass_a") + F.col("mass_b") <= F.col("eps"))
+            .select(*keys, "point_id", "neighbor_id", "mass_a", "mass_b", "eps"))
+
+
 def threshold_pairs(points: DataFrame, keys: list[str]) -> DataFrame:
     """Unordered pairs with ``M(p) + M(q) <= eps`` (the mass-threshold part).
 
@@ -155,11 +179,7 @@ def threshold_pairs(points: DataFrame, keys: list[str]) -> DataFrame:
     lightest = points.groupBy(*keys).agg(F.min("mass").alias("_gmin"))
     light = (points.join(F.broadcast(lightest), keys).where(F.col("mass") <= F.col("eps") - F.col("_gmin"))
              .select(*keys, "point_id", "mass", "eps"))
-    a = light.select(*keys, "point_id", F.col("mass").alias("mass_a"), "eps")
-    b = light.select(*keys, F.col("point_id").alias("neighbor_id"), F.col("mass").alias("mass_b"))
-    return (a.join(b, keys).where((F.col("point_id") < F.col("neighbor_id"))
-                                  & (F.col("mass_a") + F.col("mass_b") <= F.col("eps")))
-            .select(*keys, "point_id", "neighbor_id", "mass_a", "mass_b", "eps"))
+    return pairs_by_mass(light, light.drop("eps"), keys).where(F.col("point_id") < F.col("neighbor_id"))
 
 
 def neighbor_edges(points: DataFrame, pairs: DataFrame, keys: list[str]) -> DataFrame:
@@ -236,12 +256,11 @@ def build_model(points: DataFrame, pairs: DataFrame, keys: list[str], stages: St
     via_anchor = (with_anchor.where(F.col("mass") + F.col("_m0") <= F.col("eps"))
                   .select(*keys, "point_id", F.col("_k0").alias("component_id")))
     faint = (with_anchor.where((F.col("mass") < F.col("_m0")) & (F.col("mass") + F.col("_m0") <= F.col("eps")))
-             .select(*keys, "point_id", F.col("mass").alias("_mp")))
+             .select(*keys, "point_id", "mass", "eps"))
     heavy = (cores.join(F.broadcast(anchor), keys).where(F.col("mass") + F.col("_m0") > F.col("eps"))
              .join(comp_of.withColumnRenamed("neighbor_id", "point_id"), [*keys, "point_id"])
-             .groupBy(*keys, "eps", "component_id").agg(F.min("mass").alias("_mc")))
-    via_band = (faint.join(heavy, keys).where(F.col("_mp") + F.col("_mc") <= F.col("eps"))
-                .select(*keys, "point_id", "component_id"))
+             .groupBy(*keys, F.col("component_id").alias("point_id")).agg(F.min("mass").alias("mass")))
+    via_band = pairs_by_mass(faint, heavy, keys).select(*keys, "point_id", F.col("neighbor_id").alias("component_id"))
     cands = via_cells.unionByName(own).unionByName(via_anchor).unionByName(via_band).distinct()
     cands = stages.keep(cands, f"{name}_candidates")
     return DensityModel(keys, pts, comps, cands, stages)
@@ -264,33 +283,38 @@ def survival(model: DensityModel, name: str = "survival", max_rounds: int = 1000
     survivor); ``sure >= min_pts`` decides survival, ``possible < min_pts``
     death. The smallest undecided component always has ``sure = possible``,
     so every round decides at least one; most rounds decide many.
+
+    The candidate rows that a round reads are those still open: rows of decided
+    components leave the table, and so do rows of components that can no
+    longer get their point because a smaller one survived.
     Returns keys, component_id, alive.
     """
     k = model.keys
-    cands = model.candidates
     need = model.points.select(*k, "min_pts").distinct()
-    sizes = cands.groupBy(*k, "component_id").agg(F.count("*").alias("_n")).join(F.broadcast(need), k)
+    sizes = model.candidates.groupBy(*k, "component_id").agg(F.count("*").alias("_n")).join(F.broadcast(need), k)
     state = sizes.select(*k, "component_id", "min_pts",
                          F.when(F.col("_n") < F.col("min_pts"), F.lit(-1)).otherwise(F.lit(0)).alias("state"))
     state = model.stages.keep(state, f"{name}_r0")
+    still_open = model.candidates.select(*k, "point_id", "component_id")
+    of_point = Window.partitionBy(*k, "point_id")
     for rnd in range(1, max_rounds + 1):
         if state.where(F.col("state") == 0).isEmpty():
             break
-        flags = cands.join(state.select(*k, "component_id", "state"), [*k, "component_id"])
-        per_point = flags.groupBy(*k, "point_id").agg(
-            F.min(F.when(F.col("state") == 1, F.col("component_id"))).alias("_alive"),
-            F.min(F.when(F.col("state") != -1, F.col("component_id"))).alias("_live"))
-        open_rows = flags.where(F.col("state") == 0).join(per_point, [*k, "point_id"])
-        counts = open_rows.groupBy(*k, "component_id").agg(
-            F.count_if(F.col("_live") >= F.col("component_id")).alias("_sure"),
-            F.count_if(F.col("_alive").isNull() | (F.col("_alive") > F.col("component_id"))).alias("_possible"))
+        alive = F.min(F.when(F.col("state") == 1, F.col("component_id"))).over(of_point)
+        still_open = (still_open.join(state.where("state >= 0").select(*k, "component_id", "state"), [*k, "component_id"])
+                      .withColumn("_alive", alive)
+                      .where((F.col("state") == 0) & (F.col("_alive").isNull() | (F.col("_alive") > F.col("component_id"))))
+                      .select(*k, "point_id", "component_id", (F.min("component_id").over(of_point) == F.col("component_id")).alias("_first")))
+        still_open = model.stages.keep(still_open, f"{name}_open{rnd}")
+        counts = still_open.groupBy(*k, "component_id").agg(F.count_if("_first").alias("_sure"), F.count("*").alias("_possible"))
         nxt = (state.join(counts, [*k, "component_id"], "left")
                .select(*k, "component_id", "min_pts",
                        F.when(F.col("state") != 0, F.col("state"))
                        .when(F.col("_sure") >= F.col("min_pts"), F.lit(1))
-                       .when(F.col("_possible") < F.col("min_pts"), F.lit(-1))
+                       .when(F.coalesce("_possible", F.lit(0)) < F.col("min_pts"), F.lit(-1))
                        .otherwise(F.lit(0)).alias("state")))
         state = model.stages.keep(nxt, f"{name}_r{rnd}")
+        still_open = still_open.drop("_first")
     else:
         raise RuntimeError("survival fixpoint did not finish")
     return state.select(*k, "component_id", (F.col("state") == 1).alias("alive"))

@@ -9,13 +9,12 @@ the two masses, so the all-pairs search becomes an equi-join on
 * l1: ``M(p) + M(q) - 2 * sum_S min(p_c, q_c)``
 * symmetric KL over shared cells only: ``sum_S (p_c - q_c) ln(p_c / q_c)``
 
-A cell listed by k points yields k(k-1)/2 join rows. Cells above
-``hot_rows`` points are salted: one side is split into
-``ceil(k / hot_rows)`` buckets by a hash of the point id, the other side is
-copied to every bucket, so each pair is still produced exactly once but a
-hot cell's work spreads over many tasks. The table of hot cells is at most
-``rows / hot_rows`` long; adaptive execution broadcasts it when it is small
-and shuffles it otherwise.
+A cell listed by k points yields k(k-1)/2 join rows. The rows of a cell
+above ``hot_rows`` points are dealt into tiles on both sides, and every pair
+of tiles meets under a key of its own. So each pair is still produced
+exactly once, and no key holds more than about ``hot_rows`` rows a side however
+hot the cell is. The table of hot cells is at most ``rows / hot_rows`` long;
+adaptive execution broadcasts it when it is small and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -26,6 +25,8 @@ from pyspark.sql import functions as F
 from mistgrid.functions.cells import from_units, to_units
 
 DEFAULT_HOT_ROWS = 4096
+#: Columns that place a row in the grid of tile pairs.
+TILE = ["_tile_row", "_tile_column"]
 
 
 def with_mass(cells: DataFrame, keys: tuple[str, ...] = ("space_id",)) -> DataFrame:
@@ -55,21 +56,30 @@ def massed(cells: DataFrame, keys: tuple[str, ...] = ("space_id",)) -> DataFrame
     return with_mass(cells.select(*cols), keys)
 
 
-def _salted(cells: DataFrame, keys: list[str], hot_rows: int) -> DataFrame:
-    """Adds ``_s``, the number of salt buckets of each row's cell (1 unless hot)."""
-    occupancy = cells.groupBy(*keys, "cell").agg(F.count("*").alias("_k"))
-    hot = (occupancy.where(F.col("_k") > hot_rows)
-           .select(*keys, "cell", F.ceil(F.col("_k") / F.lit(hot_rows)).cast("int").alias("_s")))
-    return cells.join(hot, [*keys, "cell"], "left").withColumn("_s", F.coalesce(F.col("_s"), F.lit(1)))
+def tiled_sides(left: DataFrame, right: DataFrame, on: list[str], most: int = DEFAULT_HOT_ROWS) -> tuple[DataFrame, DataFrame]:
+    """``left`` and ``right`` with the columns ``TILE``, to be joined on ``on`` and these.
 
+    The join has the same pairs as one on ``on`` alone, but the rows of a hot key
+    spread over a grid of tile pairs. A side with more than ``most`` rows under a key is dealt by a hash of
+    ``point_id`` into tiles of half that size on average, so that chance hardly ever
+    fills one above ``most``. Each tile is copied once per tile of the other side.
+    """
+    def tiles(rows: DataFrame, name: str, other: str) -> DataFrame:
+        n = F.ceil(F.count("*") * 2 / F.lit(most)).cast("int")
+        return rows.groupBy(*on).agg(F.count("*").alias("_k"), n.alias(name)).where(F.col("_k") > most).select(*on, name, F.lit(1).alias(other))
+
+    if left is right:
+        hot = tiles(left, "_rows", "_one").select(*on, "_rows", F.col("_rows").alias("_columns"))
+    else:
+        hot = (tiles(left, "_rows", "_columns").unionByName(tiles(right, "_columns", "_rows"))
+               .groupBy(*on).agg(F.max("_rows").alias("_rows"), F.max("_columns").alias("_columns")))
+
+    def dealt(rows: DataFrame, own: str, other: str, tile: str, every: str) -> DataFrame:
+        sized = rows.join(hot, on, "left")
+        place = F.pmod(F.xxhash64("point_id"), F.coalesce(own, F.lit(1))).cast("int")
+        return sized.withColumns({tile: place, every: F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))}).drop("_rows", "_columns")
 
-def _sides(left: DataFrame, right: DataFrame, keys: list[str], hot_rows: int, same: bool):
-    """Salted join sides: the left side picks one bucket, the right side fills all."""
-    rs = _salted(right, keys, hot_rows)
-    ls = rs if same else _salted(left, keys, hot_rows)
-    lhs = ls.withColumn("_salt", F.pmod(F.xxhash64("point_id"), F.col("_s")).cast("int"))
-    rhs = rs.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)))
-    return lhs, rhs
+    return dealt(left, "_rows", "_columns", *TILE), dealt(right, "_columns", "_rows", *reversed(TILE))
 
 
 def cell_join_stats(left: DataFrame, right: DataFrame, keys: tuple[str, ...] = ("space_id",),
@@ -84,12 +94,12 @@ def cell_join_stats(left: DataFrame, right: DataFrame, keys: tuple[str, ...] = (
     """
     keys = list(keys)
     cols = [*keys, "point_id", "cell", "pu", "mass"]
-    lhs, rhs = _sides(left.select(*cols), right.select(*cols), keys, hot_rows, left is right)
-    a = lhs.select(*keys, "cell", "_salt", F.col("point_id").alias("a"), F.col("pu").alias("pa"),
-                   F.col("mass").alias("ma"))
-    b = rhs.select(*keys, "cell", "_salt", F.col("point_id").alias("b"), F.col("pu").alias("pb"),
-                   F.col("mass").alias("mb"))
-    joined = a.join(b, [*keys, "cell", "_salt"])
+    lhs = left.select(*cols)
+    lhs, rhs = tiled_sides(lhs, lhs if left is right else right.select(*cols), [*keys, "cell"], hot_rows)
+    place = [*keys, "cell", *TILE]
+    a = lhs.select(*place, F.col("point_id").alias("a"), F.col("pu").alias("pa"), F.col("mass").alias("ma"))
+    b = rhs.select(*place, F.col("point_id").alias("b"), F.col("pu").alias("pb"), F.col("mass").alias("mb"))
+    joined = a.join(b, place)
     if ordered:
         joined = joined.where(F.col("a") < F.col("b"))
     aggs = [F.count("*").cast("int").alias("shared_cells"),

@@ -9,10 +9,12 @@ and a rerun reads it back instead of recomputing it.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -106,6 +108,25 @@ def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.getPath().getName().startswith(prefix))
 
 
+def write_note(spark: SparkSession, path: str, line: str) -> None:
+    """Writes one line of text as the file ``path``, on any file system of the cluster."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, False)
+    out.writeBytes(line)
+    out.close()
+
+
+def plan_origin(df: DataFrame) -> str:
+    """A hash of a table's logical plan with its settings, and of the names and total size of the files it reads.
+
+    The numbers that Spark gives to columns and lambda variables are left out, as they change from run to run.
+    """
+    plan = df._jdf.queryExecution().analyzed()
+    steps = re.sub(r"#\d+L?|(?<=[a-z])_\d+\b|\[id=[^\]]*\]|@[0-9a-f]+", "", plan.toString())
+    size = str(plan.stats().sizeInBytes())
+    return sha256("\n".join([steps, size, *sorted(df.inputFiles())]).encode()).hexdigest()
+
+
 @contextmanager
 def shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
     """Queries that finish inside the block delete their shuffle files at once.
@@ -131,6 +152,9 @@ class Stages:
     ``work_dir`` a fresh folder under the checkpoint root is used. With one,
     a stage whose ``_SUCCESS`` marker exists is reused, so a stopped job
     rerun with the same folder resumes where it left off.
+
+    What a reusable stage was made from is noted in ``_made_from``. A
+    rerun with other settings or inputs raises instead of returning the old result.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str | None = None):
@@ -146,10 +170,21 @@ class Stages:
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         path = self.path(name)
+        if self.resumable:
+            self._check_origin(df, name)
         if not self.done(name):
             with shuffle_files_freed(self.spark):
                 df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def _check_origin(self, df: DataFrame, name: str) -> None:
+        note, origin = f"{self.work_dir}/_made_from/{name}", plan_origin(df)
+        if not path_exists(self.spark, note):
+            if self.done(name):
+                raise ValueError(f"{self.path(name)} does not say what it was made from; use a new work folder")
+            write_note(self.spark, note, origin)
+        elif self.spark.read.text(note).first()[0] != origin:
+            raise ValueError(f"{self.path(name)} was made with other settings or inputs; use a new work folder")
+
     def load(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

@@ -11,7 +11,7 @@ import sequential_model as sm
 from handmade import as_model_input, block, cells_frame, clusters_of
 from mistgrid.operators import density, slabs
 from mistgrid.plans import common, linear
-from mistgrid.session import Stages
+from mistgrid.session import Stages, path_exists
 
 CONTESTED = {0: (3, 3), 1: (7, 7), 2: (11, 11), 3: (1, 1), 4: (1, 5), 5: (5, 5), 6: (5, 9),
              7: (9, 9), 8: (9, 13), 9: (13, 13), 10: (13, 1)}
@@ -155,3 +155,18 @@ def test_eps_sweep_matches_sequential_model(spark, data_dir):
     got = {(r.space_id, r.eps, r.n_clusters, r.n_clustered, r.n_core)
            for r in linear.eps_sweep_summary(spark, base).collect()}
     assert got == expected
+
+
+def test_disbanding_reads_fewer_rows_each_round(spark):
+    """A chain in which every second cluster is too small once its neighbour has taken the point between them."""
+    length = 6
+    own = [(1, 10 * k + 1, 10 * k) for k in range(length)] + [(1, 2, 0)]
+    shared = [(1, 10 * k + 9, c) for k in range(length - 1) for c in (10 * k, 10 * k + 10)] + [(1, 10 * length, 10 * length - 10)]
+    candidates = spark.createDataFrame(own + shared, "space_id int, point_id int, component_id int")
+    model = density.DensityModel(["space_id"], candidates.select("space_id", "point_id", F.lit(3).alias("min_pts")).distinct(), None, candidates, Stages(spark))
+    alive = {r.component_id for r in density.survival(model).where("alive").collect()}
+    assert alive == {10 * k for k in range(0, length, 2)}
+    rows = []
+    while path_exists(spark, model.stages.path(f"survival_open{len(rows) + 1}")):
+        rows.append(model.stages.load(f"survival_open{len(rows) + 1}").count())
+    assert len(rows) > 3 and all(b < a for a, b in zip(rows, rows[1:])), rows

@@ -7,8 +7,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from handmade import block, cells_frame
 from mistgrid.functions.cells import format_prob
-from mistgrid.sources import text, writers
+from mistgrid.plans.folders import cluster_dataset_folders
+from mistgrid.sources import folders, text, writers
 from mistgrid.sources.generate import generate_points
 
 SPACES = "space_id long, dimension int, axis_length int, cell_size int, source string, info_text string"
@@ -114,3 +116,49 @@ def test_load_text_dataset_outputs(spark, data_dir, scratch, folder):
     accepted_lines = duck_rows(base, "SELECT count(*) FROM (" + files.UPLOAD_LINES_CTE
                                + " SELECT * FROM marked WHERE reason IS NULL)")[0][0]
     assert accepted_lines + spark.read.parquet(quarantine).count() == lines
+
+
+def test_dataset_folders_round_trip(spark, scratch):
+    """Written datasets are read back by their own sidecars; one without a readable sidecar is refused."""
+    spaces = spaces_frame(spark, [(k, k, 30, 1, "table", None) for k in (2, 3, 5)])
+    cells = generate_points(spark, spaces, 40, seed=5)
+    writers.write_points(cells, f"{scratch}/{folders.DATA}")
+    info = spaces.select("space_id", "dimension", "axis_length", F.lit(True).alias("ok"))
+    text.write_info(info, f"{scratch}/{folders.INFO}")
+
+    def content(df):
+        return {(r.space_id, r.point_id, tuple((i.lo, i.hi) for i in r.cell), r.prob) for r in df.collect()}
+
+    assert content(folders.read_dataset_folders(spark, scratch)) == content(cells)
+    assert [(r.space_id, r.axis_length) for r in folders.folder_info(spark, scratch).orderBy("space_id").collect()] == [(2, 30), (3, 30), (5, 30)]
+
+    writers.write_points(cells.where("space_id < 5").withColumn("space_id", F.col("space_id") + 10), f"{scratch}/{folders.DATA}", mode="append")
+    spark.createDataFrame([(12, "two\n30")], "space_id long, value string").write.mode("append").partitionBy("space_id").text(f"{scratch}/{folders.INFO}")
+    reasons = {r.space_id: r.reason for r in folders.folder_info(spark, scratch).collect()}
+    assert reasons == {2: None, 3: None, 5: None, 12: "unreadable sidecar", 13: "no sidecar"}
+    with pytest.raises(ValueError, match="sidecar"):
+        folders.read_dataset_folders(spark, scratch)
+    assert {r.space_id for r in folders.folder_lines(spark, scratch, folders.folder_info(spark, scratch)).collect()} == {2, 3, 5}
+
+
+def test_cluster_dataset_folders(spark, scratch):
+    """Blank, bad and repeated lines are set aside, and each folder is clustered with the caller's settings."""
+    made = {p: block(4 + p % 2, 4) for p in range(6)} | {9: block(20, 20)}
+    cells = cells_frame(spark, made, space_id=7)
+    writers.write_points(cells, f"{scratch}/in/{folders.DATA}")
+    # Made-up lines: a blank one, one with a missing field and one point cell listed twice.
+    bad = [(7, line) for line in ("  ", "3,1-2,0.5", "8,1-2,1-2,0.3\r", "8,1-2,1-2,0.4")]
+    writers.write_lines(spark.createDataFrame(bad, "space_id long, line string"), f"{scratch}/in/{folders.DATA}", ("space_id",), mode="append")
+    text.write_info(spark.createDataFrame([(7, 2, 30, True)], "space_id long, dimension int, axis_length int, ok boolean"), f"{scratch}/in/{folders.INFO}")
+    members = cluster_dataset_folders(spark, f"{scratch}/in", f"{scratch}/out", eps="1.10", min_pts=3)
+    assert {tuple(r) for r in members.collect()} == {(7, 0, p) for p in range(6)}
+    reasons = sorted(r.reason for r in spark.read.parquet(f"{scratch}/out/rejected_lines").collect())
+    assert reasons == ["duplicate", "duplicate", "fields"]
+    written = {(r.space_id, r.cluster_id, int(r.value.split(",")[0])) for r in spark.read.text(f"{scratch}/out/clusters").collect()}
+    assert written == {(7, 0, p) for p in range(6)}
+    report = spark.read.parquet(f"{scratch}/out/report").first()
+    assert (report.n_clusters, report.n_clustered, report.n_noise) == (1, 6, 1)
+    again = cluster_dataset_folders(spark, f"{scratch}/in", f"{scratch}/out", eps="1.10", min_pts=3)
+    assert again.count() == 6
+    with pytest.raises(ValueError, match="other settings"):
+        cluster_dataset_folders(spark, f"{scratch}/in", f"{scratch}/out", eps="0.90", min_pts=3)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from mistgrid.plans import common, linear, neighbors
+from mistgrid.session import Stages
 
 
 def plan_text(df) -> str:
@@ -34,3 +35,21 @@ def test_points_are_not_shuffled_by_space_alone(spark, data_dir):
     # Joins on the space alone must be broadcast; grouping by it aggregates before the shuffle.
     joins = re.findall(r"(SortMergeJoin|ShuffledHashJoin) \[(space_id#\d+L)\]", plan)
     assert "SortMergeJoin" in plan and not joins
+
+
+def test_no_join_on_group_keys_alone(spark, data_dir, monkeypatch):
+    """All points of a space, run or slab never meet under one key, in whatever stage."""
+    base, plans = f"{data_dir}/sf0.001", []
+    keep = Stages.keep
+    monkeypatch.setattr(Stages, "keep", lambda self, df, name: plans.append(plan_text(df)) or keep(self, df, name))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    try:
+        spark.conf.set(limit, "-1")
+        plans += [plan_text(neighbors.neighbor_join(spark, base)), plan_text(neighbors.range_query_late_points(spark, base))]
+        linear.dbscan(spark, base, eps="1.80")
+    finally:
+        spark.conf.set(limit, before)
+    keys = re.findall(r"(?:SortMergeJoin|ShuffledHashJoin)[^\[]*\[([^\]]*)\]", "\n".join(plans))
+    names = [{re.sub(r"#\d+L?", "", key).strip() for key in found.split(",")} for found in keys]
+    assert names and not [found for found in names if found <= {"space_id", "run_id", "slab_id"}]

@@ -1,9 +1,8 @@
-"""The salted cell join gives the same pairs as the plain one.
+"""The tiled joins give the same pairs as the plain ones.
 
-Cells listed by more than ``hot_rows`` points are split into buckets on one
-side and copied to every bucket on the other. Forcing a tiny ``hot_rows``
-salts nearly every cell, so each pair must still appear exactly once with the
-same sums.
+Cells listed by more than ``hot_rows`` points are cut into tiles on both
+sides. Forcing a tiny ``hot_rows`` cuts up nearly every cell, and each pair
+must still appear exactly once with the same sums.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from mistgrid.operators import distance, neighbors
+from mistgrid.operators import density, distance, neighbors
 from mistgrid.plans import common
 from mistgrid.session import Stages
 
@@ -40,3 +39,25 @@ def test_salted_range_query_and_k_distance(spark, data_dir):
     assert (_rows(neighbors.range_query(cells, probes, "0.80", hot_rows=2))
             == _rows(neighbors.range_query(cells, probes, "0.80")))
     assert _rows(neighbors.k_distance(cells, k=6, hot_rows=2)) == _rows(neighbors.k_distance(cells, k=6))
+
+
+def test_no_tile_of_a_hot_cell_is_large(spark):
+    """A cell with 20,000 points meets itself in tiles of at most 4,096 rows, and every pair in one of them."""
+    rows = spark.range(20_000).select(F.lit(1).alias("space_id"), F.col("id").alias("point_id"))
+    few = rows.where("point_id < 50")
+    for left in (rows, few):
+        a, b = distance.tiled_sides(left, rows, ["space_id"])
+        for side in (a, b):
+            assert max(r["count"] for r in side.groupBy(*distance.TILE).count().collect()) <= 4096
+        meets = a.where("point_id < 50").join(b.withColumnRenamed("point_id", "other").where("other < 60"), ["space_id", *distance.TILE])
+        assert meets.count() == meets.select("point_id", "other").distinct().count() == 50 * 60
+
+
+def test_pairs_by_mass_equal_all_pairs(spark):
+    """Masses over many bands, a crowded one among them, and an eps that some pairs meet exactly."""
+    masses = [k * 37_000_000 % 1_500_000_000 for k in range(60)] + [400_000_000] * 30
+    points = spark.createDataFrame([(1, k, m, 800_000_000) for k, m in enumerate(masses)], "space_id int, point_id int, mass long, eps long")
+    got = density.pairs_by_mass(points, points.drop("eps"), ["space_id"], hot_rows=4)
+    expected = {(a, b) for a, m in enumerate(masses) for b, n in enumerate(masses) if m + n <= 800_000_000}
+    found = [(r.point_id, r.neighbor_id) for r in got.collect()]
+    assert len(found) == len(expected) and set(found) == expected
