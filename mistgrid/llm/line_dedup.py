@@ -24,21 +24,25 @@ NEWLINE = "\n"
 #: Characters of a passage in short and in long lines. Lines between the two bounds have both kinds, so that near copies of unlike length meet.
 SHORT_PASSAGE, LONG_PASSAGE = 8, 16
 LONG_FROM, SHORT_BELOW = 40, 50
-#: A line has at most 2 ** KEY_BITS keys.
+#: A line has one chosen passage for each value of this many bits of their hashes.
 KEY_BITS = 4
+#: Lines with so few chosen passages also have each alone as a key.
+FEW_PASSAGES = 6
 
 
 def with_document_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` with ``_id`` and ``_text``, which name a document by its id and its text."""
-    return docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(0)), "_text": F.xxhash64(text_col)})
+    """``_id, _text, text, row``: the keys name a document by its id and its text, ``row`` has all its columns."""
+    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("_id"), F.xxhash64(text_col).alias("_text"),
+                       F.col(text_col).alias("text"), F.struct("*").alias("row"))
 
 
 def passage_keys(line: Column) -> Column:
-    """The smallest passage hash for each value of its highest bits.
+    """Hashes of neighbours among the line's chosen passages: the smallest hash for each value of its highest bits.
 
     A passage starts at a word and has a fixed number of characters. Lines
-    that share a part ``s`` of all their passages agree on each key with about that
-    probability, wherever in the lines the passages stand.
+    that share a part ``s`` of all their passages agree on each chosen one with about that
+    probability, wherever in the lines the passages stand, and on a key with
+    about ``s * s``. A single common passage thus makes no candidates, unless a line has few.
     """
     def passages(size: int) -> Column:
         return F.regexp_extract_all(line, F.lit(rf"(?<![^ ])(?=(.{{{size}}}))"), F.lit(1))
@@ -51,12 +55,17 @@ def passage_keys(line: Column) -> Column:
     def part(h: Column) -> Column:
         return F.shiftright(h, 64 - KEY_BITS)
 
-    return F.transform(F.array(hashes), lambda h: F.filter(h, lambda x, i: (i == 0) | (part(x) != part(F.get(h, i - 1)))))[0]
+    def keys(chosen: Column) -> Column:
+        alone = F.when(F.size(chosen) <= FEW_PASSAGES, chosen).otherwise(F.array().cast("array<long>"))
+        return F.concat(alone, F.filter(F.transform(chosen, lambda x, i: F.when(i > 0, F.xxhash64(x, F.get(chosen, i - 1)))), lambda x: x.isNotNull()))
 
+    chosen = F.transform(F.array(hashes), lambda h: F.filter(h, lambda x, i: (i == 0) | (part(x) != part(F.get(h, i - 1)))))
+    return F.transform(chosen, keys)[0]
 
-def line_keys(docs: DataFrame, text_col: str) -> DataFrame:
+
+def line_keys(docs: DataFrame) -> DataFrame:
     """``_id, _text, n, h, length, keys`` of every line: its number, and its normal form's hash, length and passage keys."""
-    lines = docs.select("_id", "_text", F.posexplode(F.split(text_col, NEWLINE)).alias("n", "line"))
+    lines = docs.select("_id", "_text", F.posexplode(F.split("text", NEWLINE)).alias("n", "line"))
     normal = lines.select("_id", "_text", "n", normal_text(F.col("line")).alias("line"))
     return normal.select("_id", "_text", "n", F.xxhash64("line").alias("h"), F.length("line").alias("length"), passage_keys(F.col("line")).alias("keys"))
 
@@ -77,16 +86,16 @@ def edit_similar(left: Column, right: Column, least: float) -> Column:
     return (F.abs(F.length(left) - F.length(right)) <= allowed) & (within[0] | within[1] | within[2])
 
 
-def line_texts(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
+def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``id, line`` for the lines in ``wanted``, which has their ``id`` and place ``at``."""
     per_doc = wanted.groupBy("at._id", "at._text").agg(F.collect_list(F.struct("id", "at.n")).alias("wants"))
-    found = (docs.select("_id", "_text", F.split(text_col, NEWLINE).alias("lines"))
+    found = (docs.select("_id", "_text", F.split("text", NEWLINE).alias("lines"))
              .join(broadcast_if_few(per_doc), ["_id", "_text"])
              .select("lines", F.explode("wants").alias("want")))
     return found.select("want.id", normal_text(F.get("lines", F.col("want.n"))).alias("line")).dropDuplicates(["id"])
 
 
-def similar_groups(docs: DataFrame, text_col: str, distinct: DataFrame, least: float, stages: Stages) -> DataFrame:
+def similar_groups(docs: DataFrame, distinct: DataFrame, least: float, stages: Stages) -> DataFrame:
     """``id, component`` of the lines that share a key with another, grouped by edit similarity.
 
     Under each key all lines are first compared with the one that has most
@@ -99,7 +108,7 @@ def similar_groups(docs: DataFrame, text_col: str, distinct: DataFrame, least: f
             .where("n > 1").select("key", F.col("hub.id").alias("hub"), F.col("hub.length").alias("hub_length")))
     shared = stages.keep(members.join(hubs, "key").select("key", "id", "length", "hub", "hub_length"), "shared_keys")
     candidates = shared.select("id").distinct()
-    texts = stages.keep(line_texts(docs, text_col, distinct.select("id", "at").join(candidates, "id")), "candidate_texts")
+    texts = stages.keep(line_texts(docs, distinct.select("id", "at").join(candidates, "id")), "candidate_texts")
 
     def near_length(left: str, right: str) -> Column:
         return F.abs(F.col(left) - F.col(right)) <= allowed_edits(F.col(left), F.col(right), least)
@@ -145,23 +154,22 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     stages = stages or Stages(docs.sparkSession)
     keyed = with_document_key(docs, id_col, text_col)
-    lines = stages.keep(line_keys(keyed, text_col), "lines").where(F.col("h") != F.xxhash64(F.lit("")))
+    lines = stages.keep(line_keys(keyed), "lines").where(F.col("h") != F.xxhash64(F.lit("")))
     distinct = stages.keep(lines.groupBy(F.col("h").alias("id")).agg(
         F.any_value("keys").alias("keys"), F.any_value("length").alias("length"), F.min(F.struct("_id", "n", "_text")).alias("at"),
         F.count(F.lit(1)).alias("copies")), "distinct_lines")
 
-    groups = similar_groups(keyed, text_col, distinct, least_similarity, stages)
+    groups = similar_groups(keyed, distinct, least_similarity, stages)
     first = first_of_groups(distinct, groups)
     gone = (lines.select("_id", "_text", "n", F.col("h").alias("id")).join(first, "id")
             .where(F.struct("_id", "n", "_text") != F.col("first"))
             .groupBy("_id", "_text").agg(F.collect_set("n").alias("_gone")))
     gone = broadcast_if_few(stages.keep(gone, "removed_lines"))
-    split = F.split(text_col, NEWLINE)
-    return (keyed.join(gone, ["_id", "_text"], "left")
-            .withColumns({"n_lines": F.coalesce(F.size(split), F.lit(0)), "n_removed": F.coalesce(F.size("_gone"), F.lit(0))})
-            .withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col))
-                        .otherwise(F.array_join(without_lines(split, F.col("_gone")), NEWLINE)))
-            .select(*[c for c in docs.columns if c not in ("n_lines", "n_removed")], "n_lines", "n_removed"))
+    split = F.split("text", NEWLINE)
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(without_lines(split, F.col("_gone")), NEWLINE))
+    kept = [text.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("n_lines", "n_removed")]
+    return keyed.join(gone, ["_id", "_text"], "left").select(
+        *kept, F.coalesce(F.size(split), F.lit(0)).alias("n_lines"), F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"))
 
 
 def first_of_groups(distinct: DataFrame, groups: DataFrame) -> DataFrame:
