@@ -12,6 +12,8 @@ documents that lose lines; all steps between work on hashes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,11 @@ LONG_FROM, SHORT_BELOW = 40, 50
 #: A line has one chosen passage for each value of this many bits of their hashes.
 KEY_BITS = 4
 #: Lines with so few chosen passages also have each alone as a key.
-FEW_PASSAGES = 6
+FEW_PASSAGES = 10
+#: The keys are matched in so many passes, each over its share of them, so that only a part is on disk at a time.
+KEY_PASSES = 4
+#: Edits are counted in characters if both lines are shorter than this, else in words.
+WORDWISE_FROM = 250
 
 
 def with_document_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -36,13 +42,12 @@ def with_document_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.col(text_col).alias("text"), F.struct("*").alias("row"))
 
 
-def passage_keys(line: Column) -> Column:
-    """Hashes of neighbours among the line's chosen passages: the smallest hash for each value of its highest bits.
+def chosen_passages(line: Column) -> Column:
+    """The smallest passage hash for each value of its highest bits, in order.
 
     A passage starts at a word and has a fixed number of characters. Lines
     that share a part ``s`` of all their passages agree on each chosen one with about that
-    probability, wherever in the lines the passages stand, and on a key with
-    about ``s * s``. A single common passage thus makes no candidates, unless a line has few.
+    probability, wherever in the lines the passages stand.
     """
     def passages(size: int) -> Column:
         return F.regexp_extract_all(line, F.lit(rf"(?<![^ ])(?=(.{{{size}}}))"), F.lit(1))
@@ -55,19 +60,26 @@ def passage_keys(line: Column) -> Column:
     def part(h: Column) -> Column:
         return F.shiftright(h, 64 - KEY_BITS)
 
-    def keys(chosen: Column) -> Column:
-        alone = F.when(F.size(chosen) <= FEW_PASSAGES, chosen).otherwise(F.array().cast("array<long>"))
-        return F.concat(alone, F.filter(F.transform(chosen, lambda x, i: F.when(i > 0, F.xxhash64(x, F.get(chosen, i - 1)))), lambda x: x.isNotNull()))
+    return F.transform(F.array(hashes), lambda h: F.filter(h, lambda x, i: (i == 0) | (part(x) != part(F.get(h, i - 1)))))[0]
+
+
+def passage_keys(chosen: Column) -> Column:
+    """Hashes of each chosen passage with the next one and the one after that.
+
+    So a single common passage makes no candidates, unless a line has few.
+    """
+    def with_next(step: int) -> Column:
+        return F.transform(chosen, lambda x, i: F.when(i >= step, F.xxhash64(x, F.get(chosen, i - step))))
 
-    chosen = F.transform(F.array(hashes), lambda h: F.filter(h, lambda x, i: (i == 0) | (part(x) != part(F.get(h, i - 1)))))
-    return F.transform(chosen, keys)[0]
+    alone = F.when(F.size(chosen) <= FEW_PASSAGES, chosen).otherwise(F.array().cast("array<long>"))
+    return F.filter(F.concat(alone, with_next(1), with_next(2)), lambda x: x.isNotNull())
 
 
 def line_keys(docs: DataFrame) -> DataFrame:
-    """``_id, _text, n, h, length, keys`` of every line: its number, and its normal form's hash, length and passage keys."""
+    """``_id, _text, n, h, length, chosen`` of every line: its number, and its normal form's hash, length and chosen passages."""
     lines = docs.select("_id", "_text", F.posexplode(F.split("text", NEWLINE)).alias("n", "line"))
     normal = lines.select("_id", "_text", "n", normal_text(F.col("line")).alias("line"))
-    return normal.select("_id", "_text", "n", F.xxhash64("line").alias("h"), F.length("line").alias("length"), passage_keys(F.col("line")).alias("keys"))
+    return normal.select("_id", "_text", "n", F.xxhash64("line").alias("h"), F.length("line").alias("length"), chosen_passages(F.col("line")).alias("chosen"))
 
 
 def allowed_edits(left: Column, right: Column, least: float) -> Column:
@@ -86,6 +98,18 @@ def edit_similar(left: Column, right: Column, least: float) -> Column:
     return (F.abs(F.length(left) - F.length(right)) <= allowed) & (within[0] | within[1] | within[2])
 
 
+def with_edit_forms(texts: DataFrame, least: float) -> DataFrame:
+    """``id, line, words``: short lines as they are, and long ones with a single character for each word.
+
+    Comparing long lines by words takes a fraction of the time. A word's
+    character follows from its hash; one in 20,000 passes for another. Lines
+    that may meet both longer and shorter ones have both forms.
+    """
+    letters = F.transform(F.split("line", " "), lambda word: F.format_string("%c", (F.pmod(F.xxhash64(word), F.lit(20_000)) + 0x4E00).cast("int")))
+    size = F.length("line")
+    return texts.select("id", F.when(size < WORDWISE_FROM, F.col("line")).alias("line"), F.when(size >= WORDWISE_FROM * least - 1, F.array_join(letters, "")).alias("words"))
+
+
 def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``id, line`` for the lines in ``wanted``, which has their ``id`` and place ``at``."""
     per_doc = wanted.groupBy("at._id", "at._text").agg(F.collect_list(F.struct("id", "at.n")).alias("wants"))
@@ -95,6 +119,15 @@ def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.select("want.id", normal_text(F.get("lines", F.col("want.n"))).alias("line")).dropDuplicates(["id"])
 
 
+def shared_keys(distinct: DataFrame, share: int) -> DataFrame:
+    """``key, id, length, hub, hub_length``: lines that share a key, with the most copied one under it, for one share of the keys."""
+    own = F.filter(passage_keys(F.col("chosen")), lambda key: F.pmod(key, F.lit(KEY_PASSES)) == share)
+    members = distinct.select(F.explode(own).alias("key"), "id", "copies", "length")
+    hubs = (members.groupBy("key").agg(F.min(F.struct((-F.col("copies")).alias("rank"), "id", "length")).alias("hub"), F.count(F.lit(1)).alias("n"))
+            .where("n > 1").select("key", F.col("hub.id").alias("hub"), F.col("hub.length").alias("hub_length")))
+    return members.join(hubs, "key").select("key", "id", "length", "hub", "hub_length")
+
+
 def similar_groups(docs: DataFrame, distinct: DataFrame, least: float, stages: Stages) -> DataFrame:
     """``id, component`` of the lines that share a key with another, grouped by edit similarity.
 
@@ -103,20 +136,19 @@ def similar_groups(docs: DataFrame, distinct: DataFrame, least: float, stages: S
     pairs are compared only if that left them in different groups, so a
     dense group of variants never lists its pairs.
     """
-    members = distinct.select(F.explode("keys").alias("key"), "id", "copies", "length")
-    hubs = (members.groupBy("key").agg(F.min(F.struct((-F.col("copies")).alias("rank"), "id", "length")).alias("hub"), F.count(F.lit(1)).alias("n"))
-            .where("n > 1").select("key", F.col("hub.id").alias("hub"), F.col("hub.length").alias("hub_length")))
-    shared = stages.keep(members.join(hubs, "key").select("key", "id", "length", "hub", "hub_length"), "shared_keys")
+    shared = reduce(DataFrame.unionByName, [stages.keep(shared_keys(distinct, share), f"shared_keys_{share}") for share in range(KEY_PASSES)])
     candidates = shared.select("id").distinct()
-    texts = stages.keep(line_texts(docs, distinct.select("id", "at").join(candidates, "id")), "candidate_texts")
+    texts = stages.keep(with_edit_forms(line_texts(docs, distinct.select("id", "at").join(candidates, "id")), least), "candidate_texts")
 
     def near_length(left: str, right: str) -> Column:
         return F.abs(F.col(left) - F.col(right)) <= allowed_edits(F.col(left), F.col(right), least)
 
     def similar(pairs: DataFrame) -> DataFrame:
-        return (pairs.distinct().join(texts.select(F.col("id").alias("src"), F.col("line").alias("left")), "src")
-                .join(texts.select(F.col("id").alias("dst"), F.col("line").alias("right")), "dst")
-                .where(edit_similar(F.col("left"), F.col("right"), least)).select("src", "dst"))
+        both = (pairs.distinct().join(texts.select(F.col("id").alias("src"), F.struct("line", "words").alias("left")), "src")
+                .join(texts.select(F.col("id").alias("dst"), F.struct("line", "words").alias("right")), "dst"))
+        short = F.col("left.line").isNotNull() & F.col("right.line").isNotNull()
+        forms = [F.when(short, F.col(f"{side}.line")).otherwise(F.col(f"{side}.words")) for side in ("left", "right")]
+        return both.where(edit_similar(*forms, least)).select("src", "dst")
 
     others = shared.where(F.col("id") != F.col("hub"))
     to_hub = stages.keep(similar(others.where(near_length("length", "hub_length")).select(F.col("id").alias("src"), F.col("hub").alias("dst"))), "hub_links")
@@ -144,7 +176,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Two lines are one if their normal forms (lower-case letters and digits)
     are equal, or if they share a passage key and their edit similarity is at
-    least ``least_similarity``. The first occurrence of a connected group stays. Lines without a letter or
+    least ``least_similarity``, counted in words for lines of ``WORDWISE_FROM`` characters and more. The first occurrence of a connected group stays. Lines without a letter or
     digit are layout and always stay.
 
     A null text stays null with no lines; an empty one is a single blank
@@ -156,7 +188,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     keyed = with_document_key(docs, id_col, text_col)
     lines = stages.keep(line_keys(keyed), "lines").where(F.col("h") != F.xxhash64(F.lit("")))
     distinct = stages.keep(lines.groupBy(F.col("h").alias("id")).agg(
-        F.any_value("keys").alias("keys"), F.any_value("length").alias("length"), F.min(F.struct("_id", "n", "_text")).alias("at"),
+        F.any_value("chosen").alias("chosen"), F.any_value("length").alias("length"), F.min(F.struct("_id", "n", "_text")).alias("at"),
         F.count(F.lit(1)).alias("copies")), "distinct_lines")
 
     groups = similar_groups(keyed, distinct, least_similarity, stages)
