@@ -46,6 +46,7 @@ from mistgrid.session import Stages
 
 EPS_TYPE = T.DecimalType(12, 6)
 BUCKET_UNITS = UNITS // 64
+DIGIT_BITS = 12
 
 
 def eps_literal(eps) -> F.Column:
@@ -91,27 +92,28 @@ def graph_inputs(cells: DataFrame, settings, base_keys: tuple[str, ...] = ("spac
 def range_count(values: DataFrame, probes: DataFrame, keys: list[str]) -> DataFrame:
     """For each probe ``(keys, t)``, the total ``n`` of values with ``value <= t``.
 
-    Two levels keep every window small: a prefix over mass buckets of width
-    1/64 (in nano-units) per group, and a running count inside one bucket. Values are
-    pre-aggregated (distinct value with its count) before either window.
+    A running total over a group would put all its values into one task.
+    The numbers are cut into digits of ``DIGIT_BITS`` bits instead, as in a
+    tree: a running total is taken only among the nodes under one parent, at
+    most ``2 ** DIGIT_BITS`` of them, and the totals before the parents are added. The
+    topmost level has a node for every 0.017 of mass.
     """
-    val = values.select(*keys, F.col("value").cast("long").alias("v"), F.col("n").cast("long").alias("n"))
-    prb = probes.select(*keys, F.col("t").cast("long").alias("v")).distinct()
-    bucket = F.floor(F.col("v") / F.lit(BUCKET_UNITS))
-    val = val.withColumn("_b", bucket)
-    prb = prb.withColumn("_b", bucket)
-    totals = val.groupBy(*keys, "_b").agg(F.sum("n").alias("n")).withColumn("_kind", F.lit(0))
-    marks = prb.select(*keys, "_b").distinct().withColumn("n", F.lit(0).cast("long")).withColumn("_kind", F.lit(1))
-    before = Window.partitionBy(*keys).orderBy("_b").rangeBetween(Window.unboundedPreceding, -1)
-    below = (totals.unionByName(marks).withColumn("_below", F.sum("n").over(before))
-             .where(F.col("_kind") == 1).select(*keys, "_b", F.coalesce("_below", F.lit(0)).alias("_below")))
-    inside = Window.partitionBy(*keys, "_b").orderBy("v", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    within = (val.withColumn("_kind", F.lit(0))
-              .unionByName(prb.withColumn("n", F.lit(0).cast("long")).withColumn("_kind", F.lit(1)))
-              .withColumn("_in", F.sum("n").over(inside)).where(F.col("_kind") == 1)
-              .select(*keys, "_b", F.col("v").alias("t"), "_in"))
-    return (within.join(below, [*keys, "_b"])
-            .select(*keys, "t", (F.col("_in") + F.col("_below")).alias("count")))
+    val = values.select(*keys, F.col("value").cast("long").alias("v"), F.col("n").cast("long").alias("n"), F.lit(False).alias("_asked"))
+    prb = probes.select(*keys, F.col("t").cast("long").alias("v"), F.lit(0).cast("long").alias("n"), F.lit(True).alias("_asked"))
+    nodes = val.unionByName(prb).groupBy(*keys, "v").agg(F.sum("n").alias("n"), F.bool_or("_asked").alias("_asked"))
+    middle, top = (nodes.groupBy(*keys, F.shiftright("v", DIGIT_BITS * level).alias("v")).agg(F.sum("n").alias("n")) for level in (1, 2))
+
+    def running(level: DataFrame, last: int, *parent: str) -> DataFrame:
+        window = Window.partitionBy(*keys, *parent).orderBy("v").rowsBetween(Window.unboundedPreceding, last)
+        return level.withColumn("_sum", F.coalesce(F.sum("n").over(window), F.lit(0)))
+
+    def below_parents(level: DataFrame, last: int, parents: DataFrame) -> DataFrame:
+        before = parents.select(*keys, F.col("v").alias("_parent"), F.col("_sum").alias("_before"))
+        inside = running(level.withColumn("_parent", F.shiftright("v", DIGIT_BITS)), last, "_parent")
+        return inside.join(before, [*keys, "_parent"]).withColumn("_sum", F.col("_sum") + F.col("_before")).drop("_parent", "_before")
+
+    counted = below_parents(nodes, 0, below_parents(middle, -1, running(top, -1)))
+    return counted.where("_asked").select(*keys, F.col("v").alias("t"), F.col("_sum").alias("count"))
 
 
 def mirrored(pairs: DataFrame, keys: list[str], cols: tuple[str, ...] = ()) -> DataFrame:
@@ -266,6 +268,29 @@ def build_model(points: DataFrame, pairs: DataFrame, keys: list[str], stages: St
     return DensityModel(keys, pts, comps, cands, stages)
 
 
+def model_of_edges(points: DataFrame, edges: DataFrame, keys: list[str], stages: Stages, name: str = "density") -> DensityModel:
+    """The density model of neighbours that are given as a list.
+
+    ``points`` has ``keys..., point_id, min_pts``; ``edges`` has ``keys...,
+    point_id, neighbor_id``, each pair in both directions and no point with
+    itself. A point's degree counts its rows and the point itself.
+    """
+    at = [*keys, "point_id"]
+    counted = edges.groupBy(*at).agg(F.count("*").alias("_others"))
+    degree = F.coalesce("_others", F.lit(0)) + 1
+    pts = stages.keep(points.join(counted, at, "left").withColumn("degree", degree).drop("_others")
+                      .withColumn("is_core", F.col("degree") >= F.col("min_pts")), f"{name}_points")
+    cores = pts.where("is_core").select(*at)
+    to_core = edges.join(cores.withColumnRenamed("point_id", "neighbor_id"), [*keys, "neighbor_id"], "left_semi")
+    links = to_core.join(cores, at, "left_semi").where(F.col("point_id") < F.col("neighbor_id"))
+    comps = connected_components(cores.withColumnRenamed("point_id", "id"),
+                                 links.select(*keys, F.col("point_id").alias("src"), F.col("neighbor_id").alias("dst")),
+                                 tuple(keys), stages=stages, name=f"{name}_cc")
+    comps = stages.keep(comps.select(*keys, F.col("id").alias("point_id"), F.col("component").alias("component_id")), f"{name}_components")
+    reached = edges.join(comps.withColumnRenamed("point_id", "neighbor_id"), [*keys, "neighbor_id"]).select(*at, "component_id")
+    return DensityModel(keys, pts, comps, stages.keep(reached.unionByName(comps).distinct(), f"{name}_candidates"), stages)
+
+
 def plain_members(model: DensityModel) -> DataFrame:
     """Plain DBSCAN: each point joins its smallest candidate (first claim wins)."""
     k = model.keys

@@ -59,7 +59,11 @@ def clusters(points: dict, eps, min_pts: int, metric: str = "support", disband:
     cores reach that no earlier one holds. With ``disband`` it survives only
     with at least ``min_pts`` points, and leaves them to later ones otherwise.
     """
-    near = neighbours(points, Decimal(str(eps)), metric)
+    return clusters_among(neighbours(points, Decimal(str(eps)), metric), min_pts, disband)
+
+
+def clusters_among(near: dict, min_pts: int, disband: bool = False) -> dict:
+    """The clusters of given neighbour lists (see ``clusters``)."""
     held = {}
     for name, cores in sorted(core_groups(near, min_pts).items()):
         free = {q for p in cores for q in near[p]} - held.keys()
