@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mistgrid.llm.text import free_name
+
 WINDOW = 128
 HIDDEN = 8
 BATCH = 2048
@@ -199,5 +201,6 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
     if model.languages:
         guess = F.arrow_udf(predict, "lang string, score double")(F.col(text_col))
     readable = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    return (docs.withColumn("_guess", guess).withColumn("_guess", F.when(readable, F.col("_guess")).otherwise(nothing))
-            .withColumns({lang_out: F.col("_guess.lang"), score_out: F.col("_guess.score")}).drop("_guess"))
+    spare = free_name(docs, "guess")
+    return (docs.withColumn(spare, guess).withColumn(spare, F.when(readable, F.col(spare)).otherwise(nothing))
+            .withColumns({lang_out: F.col(f"{spare}.lang"), score_out: F.col(f"{spare}.score")}).drop(spare))

@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mistgrid.llm.text import free_name, sampled_texts
+
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 SECRET = "secret"
 KINDS = (*PATTERN_KINDS, SECRET)
@@ -109,9 +111,11 @@ def trigger_tokens(text: str) -> Iterator[tuple[int, int]]:
 
 
 def previous_token(text: str, start: int) -> tuple[int, int] | None:
-    end = len(text[max(0, start - 200):start].rstrip()) + max(0, start - 200)
+    end = start
+    while end and text[end - 1].isspace():
+        end -= 1
     begin = end
-    while begin and not text[begin - 1].isspace() and end - begin < 200:
+    while begin and not text[begin - 1].isspace():
         begin -= 1
     return (begin, end) if begin < end else None
 
@@ -123,13 +127,13 @@ def with_next_token(text: str, run: list[tuple[int, int]]) -> list[tuple[int, in
 
 def segment_features(text: str, tokens: list[tuple[int, int]], first: int, last: int) -> list[str]:
     """Features of the whole segment of tokens ``first`` to ``last`` (inclusive)."""
-    span = text[tokens[first][0]:tokens[last][1]].strip(".,;:!?'\"")[:400]
+    span = text[tokens[first][0]:tokens[last][1]].strip(".,;:!?'\"")
     digits = NOT_DIGIT.sub("", span)
     shape = re.sub(r"(.)\1+", r"\1", re.sub(r"[0-9]", "9", re.sub(r"[^\W\d_]", "a", span)))
     turns = len(re.findall(r"[0-9](?=[^\W\d_])|[^\W\d_](?=[0-9])", span))
     return [f"tokens {last - first + 1}", f"digits {min(len(digits), 20)}", f"length {min(len(span) // 4, 10)}", f"shape {shape[:12]}",
             f"turns {min(turns, 6)}", f"mixed {turns > 3 and len(span) > 12}", f"equals {'=' in span[1:-1]} {len(digits) > 3}",
-            f"address {bool(DOMAIN.search(span)) and '@' in span}", f"check {len(digits) > 13 and passes_luhn(digits)}",
+            f"address {'@' in span and DOMAIN.match(span, span.index('@') + 1) is not None}", f"check {len(digits) > 13 and passes_luhn(digits)}",
             f"clean edges {TRIGGER.search(text, *tokens[first]) is not None} {TRIGGER.search(text, *tokens[last]) is not None}"]
 
 
@@ -139,22 +143,20 @@ class SegmentModel:
     def __init__(self) -> None:
         self.weights: dict[str, dict[str, float]] = {kind: defaultdict(float) for kind in KINDS}
 
-    def lattice(self, text: str, tokens: list[tuple[int, int]]) -> list[list[tuple[int, str, float, list[str]]]]:
-        """For each end position the possible segments: start, kind, score and features."""
-        ends: list[list[tuple[int, str, float, list[str]]]] = [[] for _ in range(len(tokens) + 1)]
-        for last in range(len(tokens)):
-            ends[last + 1].append((last, OTHER, 0.0, []))
-            for first in range(max(0, last - MOST_TOKENS + 1), last + 1):
-                if TRIGGER.search(text, tokens[first][0], tokens[last][1]):
-                    found = segment_features(text, tokens, first, last)
-                    ends[last + 1] += [(first, kind, sum(w.get(f, 0.0) for f in found) - 1.0, found) for kind, w in self.weights.items()]
-        return ends
+    def segments(self, text: str, tokens: list[tuple[int, int]], last: int) -> list[tuple[int, str, float, list[str]]]:
+        """The possible segments that end with token ``last``: first token, kind, score and features."""
+        ending: list[tuple[int, str, float, list[str]]] = [(last, OTHER, 0.0, [])]
+        for first in range(max(0, last - MOST_TOKENS + 1), last + 1):
+            if TRIGGER.search(text, tokens[first][0], tokens[last][1]):
+                found = segment_features(text, tokens, first, last)
+                ending += [(first, kind, sum(w.get(f, 0.0) for f in found) - 1.0, found) for kind, w in self.weights.items()]
+        return ending
 
     def decode(self, text: str, tokens: list[tuple[int, int]]) -> list[Span]:
         """The best segmentation's spans, without closing punctuation."""
         best, back = [0.0], [(0, OTHER)]
-        for options in self.lattice(text, tokens)[1:]:
-            score, first, kind = max((best[first] + score, first, kind) for first, kind, score, _ in options)
+        for last in range(len(tokens)):
+            score, first, kind = max((best[first] + score, first, kind) for first, kind, score, _ in self.segments(text, tokens, last))
             best.append(score)
             back.append((first, kind))
         spans, at = [], len(tokens)
@@ -168,7 +170,8 @@ class SegmentModel:
 
     def learn(self, text: str, tokens: list[tuple[int, int]], gold: set[tuple[int, int, str]], rate: float) -> None:
         """One gradient step on the log-likelihood of the segmentation ``gold`` (first and last token, kind)."""
-        ends, n = self.lattice(text, tokens), len(tokens)
+        n = len(tokens)
+        ends = [[], *(self.segments(text, tokens, last) for last in range(n))]
         ahead, behind = [0.0] * (n + 1), [0.0] + [float("-inf")] * n
         for end in range(1, n + 1):
             behind[end] = log_sum([behind[first] + score for first, _, score, _ in ends[end]])
@@ -201,8 +204,7 @@ def train_segment_model(texts: list[str], rounds: int = 4, rate: float = 0.2) ->
                 inside = [k for k, (a, b) in enumerate(tokens) if a < end and b > start]
                 if inside and len(inside) <= MOST_TOKENS:
                     gold.add((inside[0], inside[-1], kind))
-            if len(tokens) <= 60:
-                cases.append((text, tokens, gold))
+            cases.append((text, tokens, gold))
     for k in range(rounds):
         for case in cases:
             model.learn(*case, rate / (k + 1))
@@ -213,17 +215,23 @@ def sample_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Texts to learn from: ``sample`` documents with a digit, not over ``longest`` characters, by a hash of their id."""
     some = docs.where(F.col(text_col).rlike("[0-9]") & (F.length(text_col) <= longest))
     some = some.select(F.col(text_col).alias("text"), F.xxhash64(id_col).alias("order"))
-    return [row.text for row in some.orderBy("order", F.xxhash64("text")).limit(sample).toLocalIterator()]
+    return sampled_texts(some, sample)
 
 
 def find_personal_data(text: str, model: SegmentModel) -> tuple[list[Span], list[Span]]:
     """The patterns' spans, and all spans: those and the model's that overlap none of them."""
     base = find_patterns(text)
+    covered: list[list[int]] = []
+    for start, end, _ in base:
+        if covered and start < covered[-1][1]:
+            covered[-1][1] = max(covered[-1][1], end)
+        else:
+            covered.append([start, end])
     added, at = [], 0
     for span in (s for tokens in stretches(text) for s in model.decode(text, tokens)):
-        while at < len(base) and base[at][1] <= span[0]:
+        while at < len(covered) and covered[at][1] <= span[0]:
             at += 1
-        if not any(b[0] < span[1] and b[1] > span[0] for b in base[max(0, at - 3):at + 8]) and (not added or added[-1][1] <= span[0]):
+        if (at == len(covered) or covered[at][0] >= span[1]) and (not added or added[-1][1] <= span[0]):
             added.append(span)
     return base, sorted(base + added, key=lambda s: (s[0], KINDS.index(s[2])))
 
@@ -257,5 +265,6 @@ def with_personal_data(docs: DataFrame, model: SegmentModel, text_col: str = "te
             yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     kind = ", ".join(f"{n} {'long' if n.startswith('n_') else 'string'}" for n in names)
-    found = docs.withColumn("_found", F.arrow_udf(find, kind)(F.col(text_col)))
-    return found.withColumns({n: F.col(f"_found.{n}") for n in names}).drop("_found")
+    spare = free_name(docs, "found")
+    found = docs.withColumn(spare, F.arrow_udf(find, kind)(F.col(text_col)))
+    return found.withColumns({n: F.col(f"{spare}.{n}") for n in names}).drop(spare)

@@ -26,3 +26,22 @@ def explode_shingles(df: DataFrame, keep: list[str], words: str, size: int, out:
     starts = df.select(*keep, words, F.explode(F.sequence(F.lit(0), last)).alias("_i"))
     run = F.concat_ws(" ", *[F.get(F.col(words), F.col("_i") + k) for k in range(size)])
     return starts.where(F.get(F.col(words), F.col("_i")) != "").select(*keep, run.alias(out))
+
+
+def sampled_texts(texts: DataFrame, sample: int) -> list[str]:
+    """The ``sample`` values of ``text`` with the smallest ``order``, a hash of their row's id.
+
+    The rows are chosen by ``order`` alone. Only their own texts are then moved, not
+    the best candidates of every task.
+    """
+    chosen = texts.select("order").orderBy("order").limit(sample).distinct()
+    rows = texts.join(F.broadcast(chosen), "order", "left_semi").orderBy("order", F.xxhash64("text")).limit(sample)
+    return [row.text for row in rows.toLocalIterator()]
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
