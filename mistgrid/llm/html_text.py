@@ -1,11 +1,13 @@
 """Main text of web pages by maximum-scoring subsequence.
 
-A page is a row of texts and tags. Each word scores 1, each tag a negative
-weight, and the contiguous stretch with the highest sum is the content: one
-linear scan finds it. The tags' weights are learned from labelled pages,
-those whose article is marked up, by correcting them wherever the best
-stretch is not the article (passive-aggressive updates). Parts that are never
-article text, such as menus, forms or comments, are cut out wherever they are.
+A page is a row of texts and tags. Each word has a positive score, each tag a
+negative one, and the contiguous stretch with the highest sum is the content:
+one linear scan finds it. All scores are learned from labelled pages, those
+whose article is marked up. A word scores the share of words after the same tag
+that belong to articles, so a long menu can't outweigh a short article. The tags' scores are
+corrected wherever the best stretch is not the article (passive-aggressive updates). Adverts, forms and
+other parts that are never article text are cut out of the stretch that was
+found; they have no say in where it begins and ends.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mistgrid.llm.text import sampled_texts
+
 #: Comments, elements without readable text, tags with quoted attributes, and other markup.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|iframe|svg|select|button)\b.*?(?:</\1\s*>|\Z)"""
@@ -34,18 +38,19 @@ ASIDE_NAMES = frozenset("""ad ads advert advertisement advertising banner breadc
     subscribe widget""".split())
 UNSEEN_TAG = -2.0
 LEAST_PENALTY = -0.01
+LEAST_WORD = 0.001
 
-#: A piece of a page: its text, or None for a tag; the tag's weight key; whether a block ends here; whether it is cut out.
+#: A piece of a page: its text, or None for a tag; the weight key, for a text that of the words after the tag before it; whether a block ends here; whether it is cut out.
 Piece = tuple[str | None, str, bool, bool]
 
 
 def page_pieces(html: str) -> list[Piece]:
     """The texts and tags of a page in order."""
     pieces: list[Piece] = []
-    at, aside, depth = 0, "", 0
+    at, aside, depth, words_key = 0, "", 0, "words"
     for mark in MARKUP.finditer(html):
         if mark.start() > at:
-            pieces.append((html[at:mark.start()], "", False, bool(aside)))
+            pieces.append((html[at:mark.start()], words_key, False, bool(aside)))
         at = mark.end()
         name = (mark[3] or "").lower()
         if not name:
@@ -57,15 +62,17 @@ def page_pieces(html: str) -> list[Piece]:
         if not aside and not closing and (name in ASIDES or ASIDE_NAMES.intersection(words)) and (name in BLOCKS or name == "span"):
             aside, depth = name, 1
         if name == "br":
-            pieces.append((" ", "", False, bool(aside)))
-        pieces.append((None, f"{'/' if closing else ''}{name}{'.' + words[0] if words else ''}", name in BLOCKS, bool(aside)))
+            pieces.append((" ", words_key, False, bool(aside)))
+        key = f"{'/' if closing else ''}{name}{'.' + words[0] if words else ''}"
+        pieces.append((None, key, name in BLOCKS, bool(aside)))
+        words_key = f"words {key}"
     if at < len(html):
-        pieces.append((html[at:], "", False, bool(aside)))
+        pieces.append((html[at:], words_key, False, bool(aside)))
     return pieces
 
 
 def piece_scores(pieces: list[Piece], weights: dict[str, float]) -> list[float]:
-    return [weights.get(key, UNSEEN_TAG) if text is None else 0.0 if aside else float(len(text.split())) for text, key, _, aside in pieces]
+    return [weights.get(key, UNSEEN_TAG) if text is None else weights.get(key, 1.0) * len(text.split()) for text, key, _, _ in pieces]
 
 
 def best_stretch(scores: list[float]) -> tuple[int, int]:
@@ -102,15 +109,20 @@ def marked_article(pieces: list[Piece]) -> tuple[int, int] | None:
 def learn_tag_weights(pages: list[str], rounds: int = 5, margin: float = 5.0) -> dict[str, float]:
     """Tag weights under which the best stretch of each marked page is its article.
 
-    A tag starts with a penalty by how often it stands outside of articles.
+    A tag starts with a penalty by how often it stands outside of articles; words
+    keep the share of them that stands inside.
     """
     parsed = [(pieces, article) for pieces in map(page_pieces, pages) if (article := marked_article(pieces))]
     inside: Counter[str] = Counter()
     every: Counter[str] = Counter()
     for pieces, (start, end) in parsed:
-        every.update(p[1] for p in pieces if p[0] is None)
-        inside.update(p[1] for p in pieces[start:end] if p[0] is None)
-    weights = {key: min(LEAST_PENALTY, UNSEEN_TAG * (1 - inside[key] / n)) for key, n in every.items()}
+        for k, (text, key, _, _) in enumerate(pieces):
+            n = 1 if text is None else len(text.split())
+            every[key] += n
+            inside[key] += n if start <= k < end else 0
+    shares = {key: inside[key] / n for key, n in every.items() if n}
+    weights = {key: max(LEAST_WORD, share) if key.startswith("words") else min(LEAST_PENALTY, UNSEEN_TAG * (1 - share))
+               for key, share in shares.items()}
     for _ in range(rounds):
         for pieces, (start, end) in parsed:
             scores = piece_scores(pieces, weights)
@@ -129,8 +141,8 @@ def learn_tag_weights(pages: list[str], rounds: int = 5, margin: float = 5.0) ->
 
 def train_tag_weights(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", sample: int = 500) -> dict[str, float]:
     """Weights from ``sample`` pages with a marked article, chosen by a hash of their id."""
-    marked = pages.where(F.col(html_col).rlike("(?i)<article")).select(F.col(html_col).alias("html"), F.xxhash64(id_col).alias("order"))
-    return learn_tag_weights([row.html for row in marked.orderBy("order", F.xxhash64("html")).limit(sample).toLocalIterator()])
+    marked = pages.where(F.col(html_col).rlike("(?i)<article")).select(F.col(html_col).alias("text"), F.xxhash64(id_col).alias("order"))
+    return learn_tag_weights(sampled_texts(marked, sample))
 
 
 def with_main_text(pages: DataFrame, weights: dict[str, float], html_col: str = "html", text_out: str = "text") -> DataFrame:
