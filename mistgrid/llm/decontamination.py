@@ -14,9 +14,10 @@ are then verified on the exact shingle texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from mistgrid.llm.links import broadcast_if_few
 from mistgrid.llm.text import explode_shingles, normal_text
@@ -31,6 +32,17 @@ def item_shingles(items: DataFrame, id_col: str, text_col: str, size: int) -> Da
                            F.count(F.lit(1)).over(Window.partitionBy("item_id")).alias("n_shingles"))
 
 
+def short_sizes(shingles: DataFrame, size: int) -> list[int]:
+    """The word counts of items that are shorter than a shingle, at most ``size - 1`` numbers."""
+    n_words = F.size(F.split("shingle", " ")).alias("n")
+    return sorted(row.n for row in shingles.select(n_words).where(F.col("n") < size).distinct().collect())
+
+
+def document_runs(words: DataFrame, sizes: list[int]) -> DataFrame:
+    """``_id, shingle`` for the runs of words of every length in ``sizes``."""
+    return reduce(DataFrame.unionByName, [explode_shingles(words, ["_id"], "words", size) for size in sizes])
+
+
 def minima_by_size(shingles: DataFrame, least: float) -> DataFrame:
     """Each item's smallest hashes, ``item_id, h``, as many as its size partition needs.
 
@@ -50,8 +62,8 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
 
     ``containment`` is the share of the item's distinct word shingles that
     occur in the document, ``least`` or more; case and punctuation do not
-    matter. An item with fewer words than a shingle is found only in a
-    document that consists of exactly these words. Empty and null texts
+    matter. An item with fewer words than a shingle is found where all of
+    its words follow each other. Empty and null texts
     contain nothing and are contained nowhere; rows with a null id are left
     out. Rows that repeat count once, and an item id with several texts is
     one item. Other columns are ignored.
@@ -59,16 +71,17 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     stages = stages or Stages(docs.sparkSession)
     shingles = stages.keep(item_shingles(items, item_id_col, item_text_col, shingle_words), "item_shingles")
     minima = stages.keep(minima_by_size(shingles, least), "item_minima")
+    sizes = [*short_sizes(shingles, shingle_words), shingle_words]
     highest = minima.agg(F.max("h")).first()[0]
 
     words = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("_id"), F.split(normal_text(F.col(text_col)), " ").alias("words"))
-    hashes = explode_shingles(words, ["_id"], "words", shingle_words).select("_id", F.xxhash64("shingle").alias("h"))
+    hashes = document_runs(words, sizes).select("_id", F.xxhash64("shingle").alias("h"))
     candidates = stages.keep(hashes.where(F.col("h") <= F.lit(highest)).join(broadcast_if_few(minima), "h")
                              .select("_id", "item_id").distinct(), "candidates")
 
     suspects = stages.keep(candidates.select("_id").distinct(), "suspects")
-    found = explode_shingles(words.join(broadcast_if_few(suspects), "_id", "left_semi"), ["_id"], "words", shingle_words)
+    found = document_runs(words.join(broadcast_if_few(suspects), "_id", "left_semi"), sizes)
     shared = (found.join(broadcast_if_few(shingles), "shingle").select("_id", "item_id", "n_shingles", "h").distinct()
               .groupBy("_id", "item_id", "n_shingles").agg(F.count(F.lit(1)).alias("n_shared")))
     return (shared.where(F.col("n_shared") >= F.col("n_shingles") * F.lit(least) - F.lit(1e-9))

@@ -76,11 +76,15 @@ def test_contained_items_equal_brute_force(spark):
         w = (text or "").lower().replace("!", "").split()
         return {" ".join(w[k:k + 5]) for k in range(max(1, len(w) - 4))} - {""}
 
-    expected = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items)
-                if shingles(item) and len(shingles(item) & shingles(doc)) >= 0.8 * len(shingles(item))}
+    def holds(doc, item):
+        if len((item or "").split()) < 5:
+            return bool(item) and f" {item} " in f" {doc} "
+        return len(shingles(item) & shingles(doc)) >= 0.8 * len(shingles(item))
+
+    expected = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if holds(doc, item)}
     found = contained_items(spark.createDataFrame([(k, t, "x", 1) for k, t in enumerate(docs)] * 2, DOCS),
                             spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == sorted(expected) and len(expected) >= 6
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted(expected) and (3, 0) in expected and len(expected) >= 7
 
 
 def test_embedding_links_equal_brute_force(spark):
