@@ -42,6 +42,7 @@ from pyspark.sql import types as T
 from mistgrid.functions.cells import UNITS, from_units, to_units
 from mistgrid.operators.distance import DEFAULT_HOT_ROWS, TILE, metric_expr, pair_stats, tiled_sides, unit_masses
 from mistgrid.operators.graph import connected_components
+from mistgrid.operators.supports import grouped_by_support, outside_mass, sharing_supports
 from mistgrid.session import Stages
 
 EPS_TYPE = T.DecimalType(12, 6)
@@ -247,10 +248,16 @@ def build_model(points: DataFrame, pairs: DataFrame, keys: list[str], stages: St
     """Cores, core components and candidate lists for each group."""
     stages = stages or Stages(points.sparkSession)
     near, pts, lightest, comps = connect_cores(points, pairs, keys, stages, name)
-    cores = pts.where("is_core").select(*keys, "point_id", "mass", "eps")
     comp_of = comps.withColumnRenamed("point_id", "neighbor_id")
     via_cells = (mirrored(near, keys).join(comp_of, [*keys, "neighbor_id"])
                  .select(*keys, "point_id", "component_id"))
+    return with_candidates(pts, lightest, comps, via_cells, keys, stages, name)
+
+
+def with_candidates(pts: DataFrame, lightest: DataFrame, comps: DataFrame, via_cells: DataFrame, keys: list[str],
+                    stages: Stages, name: str) -> DensityModel:
+    """The model, given the components that points reach through shared cells; those reached by mass alone are added."""
+    cores = pts.where("is_core").select(*keys, "point_id", "mass", "eps")
     own = comps.select(*keys, "point_id", "component_id")
     anchor = lightest.join(comps.withColumnRenamed("point_id", "_c0"), [*keys, "_c0"]) \
         .select(*keys, "_m0", F.col("component_id").alias("_k0"))
@@ -260,7 +267,7 @@ def build_model(points: DataFrame, pairs: DataFrame, keys: list[str], stages: St
     faint = (with_anchor.where((F.col("mass") < F.col("_m0")) & (F.col("mass") + F.col("_m0") <= F.col("eps")))
              .select(*keys, "point_id", "mass", "eps"))
     heavy = (cores.join(F.broadcast(anchor), keys).where(F.col("mass") + F.col("_m0") > F.col("eps"))
-             .join(comp_of.withColumnRenamed("neighbor_id", "point_id"), [*keys, "point_id"])
+             .join(comps, [*keys, "point_id"])
              .groupBy(*keys, F.col("component_id").alias("point_id")).agg(F.min("mass").alias("mass")))
     via_band = pairs_by_mass(faint, heavy, keys).select(*keys, "point_id", F.col("neighbor_id").alias("component_id"))
     cands = via_cells.unionByName(own).unionByName(via_anchor).unionByName(via_band).distinct()
@@ -268,6 +275,77 @@ def build_model(points: DataFrame, pairs: DataFrame, keys: list[str], stages: St
     return DensityModel(keys, pts, comps, cands, stages)
 
 
+def partners_within(sides: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``keys..., point_id, count``: with how many points of the other supports a point's ``value`` adds up to ``eps`` at most.
+
+    ``sides`` has ``keys..., point_id, own, other, eps`` and ``value``, one row per point and support it may have partners in.
+    """
+    asked = sides.select(*keys, "own", "other", "point_id", (F.col("eps") - F.col(value)).alias("v"), F.lit(0).alias("given"))
+    given = sides.select(*keys, F.col("other").alias("own"), F.col("own").alias("other"), F.lit(None).cast("long").alias("point_id"),
+                         F.col(value).alias("v"), F.lit(1).alias("given"))
+    so_far = Window.partitionBy(*keys, "own", "other").orderBy("v", F.desc("given")).rowsBetween(Window.unboundedPreceding, 0)
+    counted = asked.unionByName(given).withColumn("count", F.sum("given").over(so_far)).where("given = 0")
+    return counted.groupBy(*keys, "point_id").agg(F.sum("count").alias("count"))
+
+
+def support_cores(cells: DataFrame, settings: dict, keys: list[str], stages: Stages, name: str = "density",
+                  ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """What :func:`connect_cores` finds, under the support distance and without a list of pairs.
+
+    Points of one support are at distance 0, so its cores are always connected, and
+    two supports are connected by the two cores with the least mass outside the shared cells.
+    Instead of pairs the first table has the ways through shared cells: ``keys..., point_id, component_id``.
+    """
+    at = [*keys, "point_id"]
+    held = grouped_by_support(cells, keys, stages, f"{name}_supports")
+    points = attach_settings(held.select(*at, "mass", "own", "n"), settings, keys)
+    sharing = stages.keep(sharing_supports(held, keys), f"{name}_sharing")
+    apart = stages.keep(outside_mass(held, sharing.where("own <> other"), keys), f"{name}_outside")
+
+    def facing(sides: DataFrame) -> DataFrame:
+        least = sides.groupBy(*keys, "own", "other").agg(F.min("rest").alias("_least"))
+        return least.select(*keys, F.col("own").alias("other"), F.col("other").alias("own"), "_least")
+
+    near = attach_settings(apart, settings, keys).join(facing(apart), [*keys, "own", "other"]).where(F.col("rest") + F.col("_least") <= F.col("eps"))
+    near = stages.keep(near.select(*at, "own", "other", "rest", "eps"), f"{name}_near")
+
+    lightest = points.groupBy(*keys).agg(F.min("mass").alias("_gmin"))
+    light = stages.keep(points.join(F.broadcast(lightest), keys).where(F.col("mass") <= F.col("eps") - F.col("_gmin"))
+                        .select(*at, "own", "mass", "eps"), f"{name}_light")
+    by_mass = light.select(*at, (F.col("eps") - F.col("mass")).alias("t"))
+    histogram = light.groupBy(*keys, F.col("mass").alias("value")).agg(F.count("*").alias("n"))
+    by_mass = by_mass.join(range_count(histogram, by_mass, keys), [*keys, "t"]).select(*at, "count")
+    both = partners_within(light.join(sharing.drop("shared"), [*keys, "own"]), keys, "mass")
+    others = (partners_within(near, keys, "rest").unionByName(by_mass).unionByName(both.withColumn("count", -F.col("count")))
+              .groupBy(*at).agg(F.sum("count").alias("_others")))
+    pts = points.join(others, at, "left").withColumn("degree", F.col("n") + F.coalesce("_others", F.lit(0))).drop("_others", "n")
+    pts = stages.keep(pts.withColumn("is_core", F.col("degree") >= F.col("min_pts")), f"{name}_points")
+
+    cores = pts.where("is_core").select(*at, "own", "mass", "eps")
+    held_by = cores.groupBy(*keys, "own").agg(F.min("point_id").alias("id"))
+    to_cores = stages.keep(facing(near.join(cores.select(*at), at, "left_semi")), f"{name}_to_cores")
+    reached = near.join(to_cores, [*keys, "own", "other"]).where(F.col("rest") + F.col("_least") <= F.col("eps")).select(*at, "own", "other")
+    reached = stages.keep(reached, f"{name}_reached")
+    first = cores.groupBy(*keys).agg(F.min(F.struct("mass", "point_id", "own")).alias("_c0")).select(*keys, "_c0.*")
+    lightest = first.select(*keys, F.col("mass").alias("_m0"), F.col("point_id").alias("_c0"), F.col("own").alias("other"))
+    star = cores.join(F.broadcast(lightest), keys).where(F.col("mass") + F.col("_m0") <= F.col("eps")).select(*keys, "own", "other")
+    links = reached.join(cores.select(*at), at, "left_semi").select(*keys, "own", "other").unionByName(star).where("own <> other").distinct()
+    edges = (links.join(held_by.withColumnRenamed("id", "src"), [*keys, "own"])
+             .join(held_by.select(*keys, F.col("own").alias("other"), F.col("id").alias("dst")), [*keys, "other"]).select(*keys, "src", "dst"))
+    joined = connected_components(held_by.select(*keys, "id"), edges, tuple(keys), stages=stages, name=f"{name}_cc")
+    component = stages.keep(held_by.join(joined, [*keys, "id"]).select(*keys, "own", F.col("component").alias("component_id")), f"{name}_of_supports")
+    comps = stages.keep(cores.join(component, [*keys, "own"]).select(*at, "component_id"), f"{name}_components")
+    ways = (reached.select(*at, F.col("other").alias("own")).unionByName(pts.select(*at, "own"))
+            .join(component, [*keys, "own"]).select(*at, "component_id"))
+    return ways, pts.drop("own"), lightest.drop("other"), comps
+
+
+def support_model(cells: DataFrame, settings: dict, keys: list[str], stages: Stages, name: str = "density") -> DensityModel:
+    """The density model of a cell table under the support distance; equals :func:`build_model` on its pairs."""
+    ways, pts, lightest, comps = support_cores(cells, settings, keys, stages, name)
+    return with_candidates(pts, lightest, comps, ways, keys, stages, name)
+
+
 def model_of_edges(points: DataFrame, edges: DataFrame, keys: list[str], stages: Stages, name: str = "density") -> DensityModel:
     """The density model of neighbours that are given as a list.
 

@@ -38,6 +38,8 @@ def model_for(cell_table: DataFrame, eps=EPS, min_pts: int = MIN_PTS, metric: st
               stages: Stages | None = None, name: str = "linear") -> density.DensityModel:
     """The density model of a cell table, one group per space."""
     stages = stages or Stages(cell_table.sparkSession)
+    if metric == METRIC:
+        return density.support_model(massed(cell_table), density.fixed_settings(eps, min_pts, metric), KEYS, stages, name)
     points, pairs = settled_inputs(cell_table, eps, min_pts, metric, stages, name)
     return density.build_model(points, pairs, KEYS, stages=stages, name=name)
 
@@ -58,8 +60,11 @@ def core_points(spark: SparkSession, base: str) -> DataFrame:
 def core_components(spark: SparkSession, base: str, eps=EPS, min_pts: int = MIN_PTS, metric: str = METRIC) -> DataFrame:
     """Core points grouped by connectivity through core-to-core edges."""
     stages = Stages(spark)
-    points, pairs = settled_inputs(cells(spark, base), eps, min_pts, metric, stages)
-    *_, components = density.connect_cores(points, pairs, KEYS, stages)
+    if metric == METRIC:
+        *_, components = density.support_cores(massed(cells(spark, base)), density.fixed_settings(eps, min_pts, metric), KEYS, stages)
+    else:
+        points, pairs = settled_inputs(cells(spark, base), eps, min_pts, metric, stages)
+        *_, components = density.connect_cores(points, pairs, KEYS, stages)
     return components.select("space_id", "point_id", "component_id")
 
 

@@ -6,8 +6,10 @@ from decimal import Decimal
 
 import pytest
 
+from compare import same_rows, spark_rows
 from handmade import block, cells_frame
-from mistgrid.operators import neighbors, supports
+from mistgrid.operators import density, neighbors, supports
+from mistgrid.plans import linear
 from mistgrid.session import Stages
 
 
@@ -36,3 +38,15 @@ def test_k_distance_lists_no_pairs(spark, crowd, monkeypatch):
     d = distances(crowd)
     got = {r.point_id: r.kdist for r in neighbors.k_distance(cells_frame(spark, crowd), k=6).collect()}
     assert got == {p: sorted(d[p, q] for q in crowd)[5].quantize(Decimal("1e-9")) for p in crowd}
+
+
+@pytest.mark.parametrize("eps", ["0.80", "1.80"])
+def test_clustering_lists_no_pairs(spark, crowd, monkeypatch, eps):
+    cells, settings = cells_frame(spark, crowd), density.fixed_settings(eps, 42)
+    points, pairs = density.graph_inputs(cells, settings)
+    plain = density.build_model(points, pairs, ["space_id"])
+    monkeypatch.setattr(density, "pair_stats", None)
+    model = linear.model_for(cells, eps, 42)
+    for table, columns in (("points", ["point_id", "degree", "is_core"]), ("candidates", ["point_id", "component_id"])):
+        got, expected = (spark_rows(getattr(m, table).select(*columns)) for m in (model, plain))
+        assert same_rows(got, expected)[0]
