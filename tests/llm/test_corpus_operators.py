@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mistgrid.llm.decontamination import contained_items
 from mistgrid.llm.embedding_dedup import embedding_links
 from mistgrid.llm.language_id import train_language_model, with_language
-from mistgrid.llm.line_dedup import dedup_lines
+from mistgrid.llm.line_dedup import KEY_PASSES, dedup_lines, shared_keys
 from mistgrid.llm.lm_scoring import BACKOFF, score_documents
 from mistgrid.llm.simhash_dedup import simhash_groups, text_fingerprint
 from mistgrid.llm.url_filter import Rule, judge_urls
@@ -56,6 +56,14 @@ def test_lines_stay_once(spark):
     assert found == {1: (rows[0][1], 3, 0), 2: (f"{other}\n---\n---", 4, 1), 3: ("", 1, 1), 4: (None, 0, 0), 5: ("", 1, 0)}
 
 
+def test_line_keys_are_shuffled_once(spark):
+    """Made-up lines 1 and 2 share a passage, 3 shares none; 2 has more copies."""
+    lines = spark.createDataFrame([(1, [5], 1, 20), (2, [5], 4, 30), (3, [6], 1, 20)], "id long, chosen array<long>, copies long, length int")
+    shares = [shared_keys(lines, share) for share in range(KEY_PASSES)]
+    assert sorted((r.id, r.length, r.hub, r.hub_length) for share in shares for r in share.collect()) == [(1, 20, 2, 30), (2, 30, 2, 30)]
+    assert all(share._jdf.queryExecution().sparkPlan().toString().count("Generate") == 1 for share in shares)
+
+
 def test_lines_with_replaced_words_are_near_copies(spark):
     rng = random.Random(7)
     lines = [sentence(rng, n) for n in (8, 12, 50, 120) for _ in range(5)]
