@@ -10,10 +10,14 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from handmade import block, cells_frame
+from mistgrid.operators.estimates import kmeans_positions
 from mistgrid.plans import common, estimates, neighbors
+from mistgrid.session import Stages
 
 
 def test_approx_points_within_five_percent(spark, data_dir):
@@ -47,3 +51,14 @@ def test_kdistance_quantiles_rank_error(spark, data_dir):
     for r in got:
         for q, v in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75), (0.9, r.q90)):
             assert _rank_ok(values[r.space_id], v, q), (r.space_id, q, v)
+
+
+def test_kmeans_writes_only_centres_in_its_rounds(spark, scratch):
+    """Two made-up crowds and a space with fewer points than groups."""
+    crowds = cells_frame(spark, {p: block(10 * (p % 2) * 10 + p % 5, 3) for p in range(1, 41)})
+    small = cells_frame(spark, {99: block(5, 5)}, space_id=2)
+    got = kmeans_positions(crowds.unionByName(small), k=2, stages=Stages(spark, scratch)).collect()
+    groups = {r.point_id: r.group_id for r in got}
+    assert len(got) == 41 and groups[99] == 0
+    assert {frozenset(p for p in range(1, 41) if groups[p] == g) for g in (0, 1)} == {frozenset(range(1, 41, 2)), frozenset(range(2, 41, 2))}
+    assert all(spark.read.parquet(str(path)).count() == 2 for path in Path(scratch).glob("kmeans_[!p]*"))
