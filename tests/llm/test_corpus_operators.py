@@ -17,6 +17,7 @@ from mistgrid.llm.line_dedup import KEY_PASSES, dedup_lines, shared_keys
 from mistgrid.llm.lm_scoring import BACKOFF, score_documents
 from mistgrid.llm.simhash_dedup import simhash_groups, text_fingerprint
 from mistgrid.llm.url_filter import Rule, judge_urls
+from mistgrid.session import Stages, path_exists
 
 DOCS = "doc_id long, text string, fingerprint string, n int"
 
@@ -64,6 +65,17 @@ def test_line_keys_are_shuffled_once(spark):
     assert all(share._jdf.queryExecution().sparkPlan().toString().count("Generate") == 1 for share in shares)
 
 
+def test_line_keys_leave_the_disk(spark, scratch):
+    """The keys of all lines are the largest table; only those of distinct lines are needed later."""
+    stages = Stages(spark)
+    assert dedup_lines(spark.createDataFrame([(1, "one line\none line", "x", 1)], DOCS), stages=stages).first().n_removed == 1
+    assert not path_exists(spark, stages.path("keyed_lines")) and "chosen" not in stages.load("lines").columns
+    named = Stages(spark, f"{scratch}/named")
+    named.keep(spark.range(2), "numbers")
+    named.discard("numbers")
+    assert named.done("numbers")
+
+
 def test_lines_with_replaced_words_are_near_copies(spark):
     rng = random.Random(7)
     lines = [sentence(rng, n) for n in (8, 12, 50, 120) for _ in range(5)]

@@ -27,7 +27,8 @@ def test_word_ids_equal_the_tokenizer():
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(file, encoding="utf-8") as f:
         ours, plain = packing.WordTokenizer(f.read()), Tokenizer.from_file(file)
-    for text in ("", "Hello, World.  it's\tx\ny", "É́ ΑΣ. İx ǅ 12.5, a<|endoftext|>b ...", "don't, stop.'  z 日本語。", "a.,. b,,"):
+    for text in ("", "Hello, World.  it's\tx\ny", "É́ ΑΣ. İx ǅ 12.5, a<|endoftext|>b ...", "don't, stop.'  z 日本語。", "a.,. b,,",
+                 " ".join(f"Stra{chr(c)}E, {chr(c)}" for c in range(0xA1, 0x100))):
         for _ in range(2):
             assert np.frombuffer(ours.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
