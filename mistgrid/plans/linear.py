@@ -193,7 +193,7 @@ SWEEP_EPS = ("0.66", "0.80", "0.90", "1.10")
 def eps_sweep_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per space and eps in the sweep, linear clusters, members and cores.
 
-    All settings run as one plan: the cell join happens once, and the sweep
+    All settings run as one plan: shared cells are looked up once, and the sweep
     value is a group key next to ``space_id``.
     """
     from mistgrid.operators.density import EPS_TYPE
@@ -205,7 +205,7 @@ def eps_sweep_summary(spark: SparkSession, base: str) -> DataFrame:
                         F.lit(METRIC).alias("metric")))
     points, pairs = density.graph_inputs(table, settings)
     keys = ["space_id", "sweep"]
-    model = density.build_model(points, pairs, keys, name="sweep")
+    model = density.support_model(table, settings, keys, Stages(spark), "sweep", KEYS)
     members = density.disband_members(model, name="sweep_survival")
     per = members.groupBy(*keys).agg(F.count_distinct("cluster_id").alias("n_clusters"),
                                      F.count("*").alias("n_clustered"))
