@@ -1,9 +1,10 @@
-"""How well points fit their clusters, without comparing every pair of a space.
+"""How well points fit their clusters, without comparing pairs of points.
 
 The support distance is ``M(p) + M(q)`` less what the two points hold in
 shared cells. The mean distance from ``p`` to a cluster is therefore
 ``M(p)`` plus the cluster's mean mass, less the shared amounts divided by
-its size, and only pairs that share a cell need to be looked at.
+its size. In each cell of ``p`` these are ``p``'s probability for every member that
+lists the cell, and the members' own: two sums per cluster and cell.
 """
 
 from __future__ import annotations
@@ -12,24 +13,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mistgrid.functions.cells import UNITS
-from mistgrid.operators.density import mirrored
+from mistgrid.operators.distance import unit_masses
 
 
-def silhouette(members: DataFrame, points: DataFrame, pairs: DataFrame, keys: list[str]) -> DataFrame:
+def shared_with_clusters(members: DataFrame, cells: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys..., point_id, near_id, common``: what a point and the other members of a cluster hold in shared cells, summed over the members."""
+    rows = cells.select(*keys, "point_id", "cell", "pu")
+    home = members.select(*keys, "point_id", F.col("cluster_id").alias("near_id"))
+    listed = rows.join(home, [*keys, "point_id"]).groupBy(*keys, "cell", "near_id").agg(F.count("*").alias("listing"), F.sum("pu").alias("held"))
+    common = (rows.join(listed, [*keys, "cell"]).groupBy(*keys, "point_id", "near_id")
+              .agg(F.sum(F.col("listing") * F.col("pu") + F.col("held")).alias("common"), F.sum("pu").alias("itself")))
+    own = home.withColumn("inside", F.lit(2))
+    return (common.join(own, [*keys, "point_id", "near_id"], "left")
+            .select(*keys, "point_id", "near_id", (F.col("common") - F.coalesce("inside", F.lit(0)) * F.col("itself")).alias("common")))
+
+
+def silhouette(members: DataFrame, cells: DataFrame, keys: list[str]) -> DataFrame:
     """Per clustered point: ``own_distance, other_distance, silhouette``.
 
     ``members`` has ``keys..., cluster_id, point_id``, one row per point;
-    ``points`` has the masses and ``pairs`` the cell-sharing pairs with
-    ``mass_a, mass_b, sum_pq``, all in nano-units. ``other_distance`` is the
+    ``cells`` has ``cell, pu, mass`` of all points, in nano-units. ``other_distance`` is the
     smallest mean distance to another cluster of the group, null with
     ``silhouette`` where there is none. A cluster's only member has an
     ``own_distance`` of 0.
     """
-    placed = members.join(points.select(*keys, "point_id", "mass"), [*keys, "point_id"])
+    placed = members.join(unit_masses(cells, tuple(keys)), [*keys, "point_id"])
     clusters = placed.groupBy(*keys, "cluster_id").agg(F.count("*").alias("n"), F.sum("mass").alias("total"))
-    home = members.select(*keys, F.col("point_id").alias("neighbor_id"), F.col("cluster_id").alias("near_id"))
-    common = (mirrored(pairs, keys, ("sum_pq",)).join(home, [*keys, "neighbor_id"])
-              .groupBy(*keys, "point_id", "near_id").agg(F.sum("sum_pq").alias("common")))
+    common = shared_with_clusters(members, cells, keys)
 
     own = (placed.join(clusters, [*keys, "cluster_id"])
            .join(common.withColumnRenamed("near_id", "cluster_id"), [*keys, "point_id", "cluster_id"], "left"))

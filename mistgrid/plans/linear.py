@@ -112,10 +112,9 @@ def cluster_points(spark: SparkSession, base: str) -> DataFrame:
 def cluster_silhouette(spark: SparkSession, base: str) -> DataFrame:
     """How near every clustered point is to its own cluster and to the next one."""
     stages = Stages(spark)
-    points, pairs = settled_inputs(cells(spark, base), EPS, MIN_PTS, METRIC, stages)
-    pairs = stages.keep(pairs, "pairs")
-    members = stages.keep(density.disband_members(density.build_model(points, pairs, KEYS, stages=stages)), "members")
-    return silhouette(members, points, pairs, KEYS)
+    table = staged_with_mass(cells(spark, base), stages)
+    members = stages.keep(density.disband_members(model_for(table, stages=stages)), "members")
+    return silhouette(members, table, KEYS)
 
 
 def summary_of(members: DataFrame, points: DataFrame, keys: list[str]) -> DataFrame:
@@ -203,7 +202,6 @@ def eps_sweep_summary(spark: SparkSession, base: str) -> DataFrame:
                 .select("space_id", F.col("eps_text").cast("decimal(4,2)").alias("sweep"),
                         F.col("eps_text").cast(EPS_TYPE).alias("eps"), F.lit(MIN_PTS).alias("min_pts"),
                         F.lit(METRIC).alias("metric")))
-    points, pairs = density.graph_inputs(table, settings)
     keys = ["space_id", "sweep"]
     model = density.support_model(table, settings, keys, Stages(spark), "sweep", KEYS)
     members = density.disband_members(model, name="sweep_survival")
