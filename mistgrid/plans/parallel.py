@@ -55,10 +55,9 @@ def expand_halo(spark: SparkSession, base: str) -> DataFrame:
 
 def _local(spark: SparkSession, base: str, stages: Stages):
     table = staged_with_mass(table_cells(spark, base), stages)
-    points, pairs = density.graph_inputs(table, density.fixed_settings(EPS, MIN_PTS, METRIC))
-    assigned = slabs.assign_slabs(table, default_splits(spark, base), KEYS)
-    members = slabs.expand_halo(assigned, default_splits(spark, base), cell_sizes(spark, base), KEYS)
-    return slabs.local_dbscan(points, pairs, members, KEYS, stages=stages)
+    settings = load(spark, base, "spaces").select("space_id", F.lit(EPS).cast(density.EPS_TYPE).alias("eps"),
+                                                  F.lit(MIN_PTS).alias("min_pts"), F.lit(METRIC).alias("metric"))
+    return slabs.local_clusters(table, settings, halo_members(spark, base, table), KEYS, stages)
 
 
 def local_dbscan(spark: SparkSession, base: str) -> DataFrame:
