@@ -5,10 +5,11 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import same_rows, spark_rows
 from handmade import block, cells_frame
-from mistgrid.operators import density, neighbors, supports
+from mistgrid.operators import density, neighbors, slabs, supports
 from mistgrid.plans import linear
 from mistgrid.session import Stages
 
@@ -50,3 +51,17 @@ def test_clustering_lists_no_pairs(spark, crowd, monkeypatch, eps):
     for table, columns in (("points", ["point_id", "degree", "is_core"]), ("candidates", ["point_id", "component_id"])):
         got, expected = (spark_rows(getattr(m, table).select(*columns)) for m in (model, plain))
         assert same_rows(got, expected)[0]
+
+
+def test_requests_of_one_space_list_no_pairs(spark, crowd, monkeypatch):
+    cells, keys = cells_frame(spark, crowd), ["run_id", "space_id"]
+    settings = spark.createDataFrame([(1, 1, Decimal("0.80"), 42, "support"), (2, 1, Decimal("1.80"), 3, "support")],
+                                     "run_id long, space_id long, eps decimal(12,6), min_pts int, metric string")
+    halo = cells.select(F.explode(F.array(F.lit(1), F.lit(2))).alias("run_id"), "space_id", (F.col("point_id") % 2).cast("int").alias("slab_id"), "point_id").distinct()
+    points, pairs = density.graph_inputs(cells, settings)
+    expected = [spark_rows(density.disband_members(density.build_model(points, pairs, keys))),
+                spark_rows(slabs.local_dbscan(points, pairs, halo, keys))]
+    monkeypatch.setattr(density, "pair_stats", None)
+    got = [spark_rows(density.disband_members(density.model_by_metric(cells, settings, keys, Stages(spark), base_keys=["space_id"]))),
+           spark_rows(slabs.local_clusters(cells, settings, halo, keys, Stages(spark)))]
+    assert all(rows and same_rows(rows, plain)[0] for rows, plain in zip(got, expected))
