@@ -34,6 +34,21 @@ def test_tables_grow_with_points_not_pairs(spark, crowd):
     assert supports.outside_mass(points, supports.sharing_supports(points, ["space_id"]), ["space_id"]).count() == 83 * 3 + 1
 
 
+def test_cells_of_supports_are_shuffled_once(spark, crowd):
+    """Both sides of the join on cells read one shuffle, and the supports found stay where their points are joined."""
+    points = supports.grouped_by_support(cells_frame(spark, crowd), ["space_id"], Stages(spark))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    try:
+        spark.conf.set(limit, "-1")
+        found = supports.outside_mass(points, supports.sharing_supports(points, ["space_id"]), ["space_id"])
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    finally:
+        spark.conf.set(limit, before)
+    assert "ReusedExchange" in plan and plan.count("REPARTITION_BY_COL") == 1
+
+
 def test_k_distance_lists_no_pairs(spark, crowd, monkeypatch):
     monkeypatch.setattr(neighbors, "cell_join_stats", None)
     d = distances(crowd)
