@@ -300,8 +300,8 @@ def support_cores(cells: DataFrame, settings, keys: list[str], stages: Stages, n
     base, at = base_keys or keys, [*keys, "point_id"]
     held = grouped_by_support(cells, base, stages, f"{name}_supports")
     points = attach_settings(held.select(*base, "point_id", "mass", "own", "n"), settings, base)
-    sharing = stages.keep(sharing_supports(held, base), f"{name}_sharing")
-    apart = stages.keep(outside_mass(held, sharing.where("own <> other"), base), f"{name}_outside")
+    sides = stages.keep(outside_mass(held, sharing_supports(held, base), base).drop("n"), f"{name}_outside")
+    apart = sides.where("own <> other")
 
     def facing(sides: DataFrame, keys: list[str]) -> DataFrame:
         least = sides.groupBy(*keys, "own", "other").agg(F.min("rest").alias("_least"))
@@ -316,7 +316,7 @@ def support_cores(cells: DataFrame, settings, keys: list[str], stages: Stages, n
     by_mass = light.select(*at, (F.col("eps") - F.col("mass")).alias("t"))
     histogram = light.groupBy(*keys, F.col("mass").alias("value")).agg(F.count("*").alias("n"))
     by_mass = by_mass.join(range_count(histogram, by_mass, keys), [*keys, "t"]).select(*at, "count")
-    both = partners_within(light.join(sharing.drop("shared"), [*base, "own"]), keys, "mass")
+    both = partners_within(light.join(sides.select(*base, "point_id", "other"), [*base, "point_id"]), keys, "mass")
     others = (partners_within(near, keys, "rest").unionByName(by_mass).unionByName(both.withColumn("count", -F.col("count")))
               .groupBy(*at).agg(F.sum("count").alias("_others")))
     pts = points.join(others, at, "left").withColumn("degree", F.col("n") + F.coalesce("_others", F.lit(0))).drop("_others", "n")
