@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from handmade import block, cells_frame
-from mistgrid.operators.estimates import kmeans_positions
+from mistgrid.operators.estimates import hashed_neighbor_candidates, kmeans_positions
 from mistgrid.plans import common, estimates, neighbors
 from mistgrid.session import Stages
 
@@ -62,3 +62,13 @@ def test_kmeans_writes_only_centres_in_its_rounds(spark, scratch):
     assert len(got) == 41 and groups[99] == 0
     assert {frozenset(p for p in range(1, 41) if groups[p] == g) for g in (0, 1)} == {frozenset(range(1, 41, 2)), frozenset(range(2, 41, 2))}
     assert all(spark.read.parquet(str(path)).count() == 2 for path in Path(scratch).glob("kmeans_[!p]*"))
+
+
+def test_crowd_gives_as_many_candidates_as_points(spark):
+    """Made-up points: 40 on one block, one that shares six of its nine cells, one far off."""
+    points = {p: block(5, 5) for p in range(1, 41)} | {50: block(6, 5), 60: block(50, 50)}
+    got = hashed_neighbor_candidates(cells_frame(spark, points), bands=16, rows=1).collect()
+    assert {(r.point_id, r.neighbor_id) for r in got} == {(1, p) for p in range(2, 41)} | {(1, 50)} and len(got) == 40
+    inside = dict(points[1]), dict(points[50])
+    apart = sum(p for one, other in (inside, inside[::-1]) for cell, p in one.items() if cell not in other)
+    assert all(r.distance == (apart if r.neighbor_id == 50 else 0) for r in got)

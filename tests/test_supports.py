@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import same_rows, spark_rows
 from handmade import block, cells_frame
+from mistgrid.functions.cells import format_cell, read_cell
 from mistgrid.operators import density, neighbors, slabs, supports
 from mistgrid.plans import linear
 from mistgrid.session import Stages
@@ -29,6 +30,11 @@ def distances(points: dict) -> dict:
     return {(p, q): mass[p] + mass[q] - sum(inside[p][c] + inside[q][c] for c in inside[p] if c in inside[q]) for p in points for q in points}
 
 
+def test_cells_read_back_from_their_text(spark):
+    cells = cells_frame(spark, {1: [(((-3, -2), (0, 1)), Decimal("0.5")), (((-1, 12),), Decimal("0.5"))]})
+    assert cells.where(read_cell(format_cell(F.col("cell"))) == F.col("cell")).count() == 2
+
+
 def test_tables_grow_with_points_not_pairs(spark, crowd):
     points = supports.grouped_by_support(cells_frame(spark, crowd), ["space_id"], Stages(spark))
     assert supports.outside_mass(points, supports.sharing_supports(points, ["space_id"]), ["space_id"]).count() == 83 * 3 + 1
